@@ -47,7 +47,7 @@ def round_half_up(c: ColumnOrName, digits: int = 0) -> Column:
 def parse_date(c: ColumnOrName, fmt: str = "M/d/yyyy") -> Column:
     """Month/day/year text to a date; one- or two-digit months and days both
     parse, and impossible or empty text gives NULL."""
-    return F.try_to_date(_c(c), F.lit(fmt))
+    return F.try_to_date(_c(c), fmt)
 
 
 def date_number(c: ColumnOrName) -> Column:

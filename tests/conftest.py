@@ -76,7 +76,9 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits}e}")
+        if abs(v) < 1e-9:
+            return 0.0
+        return float(f"{v:.{digits + 3}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
