@@ -1,17 +1,25 @@
-"""Order-dependent operators: running sums, global ranks, exact quantiles, top-k.
+"""Order-dependent operators: running sums, ranks, exact quantiles, top-k.
 
 A window ``partitionBy(group).orderBy(x)`` sends each whole group to one task,
 and a global ``orderBy`` window sends the whole table to one task.  Groups
 here may be very large or very uneven (one zipcode, one scenario or one
-column may hold a third of all rows), so running sums and ranks are built in
-three balanced steps instead:
+column may hold a third of all rows), so running sums are built in balanced
+blocks instead:
 
-1. ``repartitionByRange`` on (group, order) cuts the sorted table into blocks
-   of similar size; a hot group simply spans many blocks.
+1. A small sample of the sort keys (about 20 per block) gives block
+   boundaries; each row's block is a binary search over the boundaries, an
+   ordinary expression of its own key.  Blocks are contiguous key ranges of
+   similar size, so a hot group simply spans many blocks.
 2. Inside each (group, block) a window computes the local running sums; no
    window partition is larger than one block.
 3. Per-(group, block) totals form a small table (at most blocks + groups
    rows); its running totals are the offsets added back to every row.
+
+Because a block depends only on the row's key, every consumer of the blocked
+rows agrees on it, whatever the partitioning, retries or plan shape.
+
+Order statistics work on distinct values with their counts, so heavily
+repeated values collapse in the map-side aggregation before any shuffle.
 """
 
 from __future__ import annotations
@@ -19,98 +27,83 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from tabstat.session import shuffle_partitions
 
 _BLK = "_blk"
+SAMPLES_PER_BLOCK = 20
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols], F.lit(True))
-
-
-def _local_running_sums(group_cols: list[str], value_cols: list[str], out_cols: list[str]):
-    """Per-partition pass over rows sorted by (group, order): running sums that
-    restart at each group change, carried across Arrow batches."""
-
-    def run(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        carry_key, carry, done = None, None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            vals = pdf[value_cols].fillna(0)
-            if group_cols:
-                changed = np.zeros(len(pdf), dtype=bool)
-                changed[0] = True
-                for c in group_cols:
-                    col = pdf[c]
-                    prev = col.shift()
-                    diff = (col != prev) & ~(col.isna() & prev.isna())
-                    changed |= diff.to_numpy(dtype=bool)
-                changed[0] = True
-                run_id = np.cumsum(changed)
-                cums = vals.groupby(run_id).cumsum()
-                first_key = tuple(None if pd.isna(v) else v for v in pdf[group_cols].iloc[0])
-                if carry is not None and first_key == carry_key:
-                    first_run = run_id == 1
-                    cums.loc[first_run, :] = cums.loc[first_run, :].to_numpy() + carry
-                carry_key = tuple(None if pd.isna(v) else v for v in pdf[group_cols].iloc[-1])
-            else:
-                cums = vals.cumsum()
-                if carry is not None:
-                    cums = cums + carry
-            carry = cums.iloc[-1].to_numpy()
-            out = pdf.drop(columns=value_cols)
-            for src, dst in zip(value_cols, out_cols):
-                out[dst] = cums[src].to_numpy()
-            out["_blk"] = pid
-            out["_i"] = np.arange(done, done + len(pdf), dtype=np.int64)
-            done += len(pdf)
-            yield out
-
-    return run
+def _null_first_key(row):
+    return tuple((0, 0) if v is None else (1, v) for v in row)
+
+
+def _block_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Number of boundaries in ``bounds[lo:hi]`` that are below ``key``."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key > bounds[mid], _block_of(key, bounds, mid + 1, hi)).otherwise(_block_of(key, bounds, lo, mid))
+
+
+def block_boundaries(df: DataFrame, keys: Sequence[str], n_blocks: int, seed: int = 17) -> list[tuple]:
+    """About ``n_blocks - 1`` ascending key tuples that cut ``df`` into blocks of
+    similar size, from a seeded sample of about 20 keys per block."""
+    n = df.count()
+    if n == 0 or n_blocks <= 1:
+        return []
+    frac = min(1.0, SAMPLES_PER_BLOCK * n_blocks / n)
+    sample = df.select(*keys).sample(False, frac, seed).collect() if frac < 1.0 else df.select(*keys).collect()
+    rows = sorted((tuple(r) for r in sample), key=_null_first_key)
+    if not rows:
+        return []
+    picks = []
+    for j in range(1, n_blocks):
+        b = rows[min(len(rows) - 1, (j * len(rows)) // n_blocks)]
+        if not picks or _null_first_key(b) > _null_first_key(picks[-1]):
+            picks.append(b)
+    return picks
+
+
+def with_blocks(df: DataFrame, keys: Sequence[str], n_blocks: int | None = None) -> DataFrame:
+    """Add ``_blk``: the index of the key range (in ascending key order, NULLs
+    first) that holds the row."""
+    n_blocks = n_blocks or shuffle_partitions(df.sparkSession)
+    bounds = block_boundaries(df, keys, n_blocks)
+    if not bounds:
+        return df.withColumn(_BLK, F.lit(0))
+    key = F.struct(*[F.col(k) for k in keys])
+    lits = [F.struct(*[F.lit(v).cast(df.schema[k].dataType).alias(k) for k, v in zip(keys, b)]) for b in bounds]
+    return df.withColumn(_BLK, _block_of(key, lits, 0, len(lits)))
 
 
 def prefix_sums(
     df: DataFrame,
     partition_cols: Sequence[str],
-    order_cols: Sequence,
+    order_cols: Sequence[str],
     sums: dict[str, Column],
     num_blocks: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums ``sums`` (name -> expression, NULL counted as
-    0) in the order of ``order_cols`` within each ``partition_cols`` group.
+    0) in ascending order of ``order_cols`` (NULLs first) within each
+    ``partition_cols`` group.
 
-    The order should be total within a group (add a tie-breaking key) when
-    the running values of tied rows must be reproducible.
+    Rows tied on the whole order get consecutive running values in an
+    arbitrary order, so ties should be broken by a key when rows differ.
     """
     partition_cols = list(partition_cols)
-    order = [_col(c) for c in order_cols]
-    n_blocks = num_blocks or shuffle_partitions(df.sparkSession)
-    vals = {f"_v_{k}": e for k, e in sums.items()}
-    staged = df.withColumns(vals)
-    ranged = staged.repartitionByRange(n_blocks, *[F.col(c) for c in partition_cols], *order).sortWithinPartitions(
-        *[F.col(c) for c in partition_cols], *order
-    )
-    keep = [f for f in staged.schema.fields if f.name not in vals]
-    out_fields = [T.StructField(f"_l_{k}", staged.schema[f"_v_{k}"].dataType) for k in sums]
-    schema = T.StructType(keep + out_fields + [T.StructField(_BLK, T.IntegerType()), T.StructField("_i", T.LongType())])
-    # One opaque pass produces both the local sums and the block ids; the two
-    # consumers below (rows and block totals) read the same range shuffle.
-    local = ranged.mapInPandas(_local_running_sums(partition_cols, list(vals), [f"_l_{k}" for k in sums]), schema)
-    totals = local.groupBy(*partition_cols, _BLK).agg(*[F.max_by(f"_l_{k}", "_i").alias(f"_t_{k}") for k in sums])
+    order_cols = list(order_cols)
+    vals = {f"_v_{k}": F.coalesce(e, F.lit(0)) for k, e in sums.items()}
+    blocked = with_blocks(df.withColumns(vals), partition_cols + order_cols, num_blocks)
+    inner = Window.partitionBy(*partition_cols, _BLK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = blocked.withColumns({f"_l_{k}": F.sum(f"_v_{k}").over(inner) for k in sums})
+    totals = blocked.groupBy(*partition_cols, _BLK).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
     before = Window.partitionBy(*partition_cols).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *[F.col(c).alias(f"_k_{c}") for c in partition_cols],
@@ -122,28 +115,45 @@ def prefix_sums(
         [local[c].eqNullSafe(offsets[f"_k_{c}"]) for c in partition_cols] + [local[_BLK] == offsets["_k_blk"]],
     )
     joined = local.join(offsets, cond, "inner")
-    out = joined.withColumns({k: (F.col(f"_l_{k}") + F.col(f"_o_{k}")).cast(staged.schema[f"_v_{k}"].dataType) for k in sums})
-    drop = [_BLK, "_i", *[f"_l_{k}" for k in sums], *[f"_o_{k}" for k in sums], *[f"_k_{c}" for c in partition_cols], "_k_blk"]
+    out = joined.withColumns({k: (F.col(f"_l_{k}") + F.col(f"_o_{k}")).cast(blocked.schema[f"_v_{k}"].dataType) for k in sums})
+    drop = [*vals, _BLK, *[f"_l_{k}" for k in sums], *[f"_o_{k}" for k in sums], *[f"_k_{c}" for c in partition_cols], "_k_blk"]
     return out.drop(*drop)
 
 
-def row_ranks(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence, name: str = "rank_no") -> DataFrame:
+def row_ranks(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str], name: str = "rank_no") -> DataFrame:
     """Row position (1, 2, ...) in the order of ``order_cols`` within each group."""
     return prefix_sums(df, partition_cols, order_cols, {name: F.lit(1).cast("long")})
 
 
-def group_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
-    """Non-NULL count of ``value_col`` per group (partial aggregation)."""
-    return df.groupBy(*group_cols).agg(F.count(value_col).alias("n"))
+def value_counts(long_df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Distinct non-NULL values per group with their counts ``w`` and the
+    rank range they cover among the sorted values: ``first_rank`` to
+    ``last_rank`` (1-based), plus the group size ``n``."""
+    group_cols = list(group_cols)
+    counts = (
+        long_df.where(F.col(value_col).isNotNull())
+        .groupBy(*group_cols, F.col(value_col).cast("double").alias("_x"))
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
+    cum = prefix_sums(counts, group_cols, ["_x"], {"last_rank": F.col("w")})
+    sizes = counts.groupBy(*[F.col(c).alias(f"_s_{c}") for c in group_cols]).agg(F.sum("w").alias("n"))
+    cond = reduce(lambda a, b: a & b, [cum[c].eqNullSafe(sizes[f"_s_{c}"]) for c in group_cols], F.lit(True))
+    out = cum.join(F.broadcast(sizes), cond, "inner").drop(*[f"_s_{c}" for c in group_cols])
+    return out.select(*group_cols, F.col("_x").alias(value_col), "w", (F.col("last_rank") - F.col("w") + 1).alias("first_rank"), "last_rank", "n")
 
 
-def values_at_ranks(ranked: DataFrame, wanted: DataFrame, group_cols: Sequence[str], rank_col: str = "rank_no") -> DataFrame:
-    """Keep the ranked rows whose ``(group, rank)`` is in the small table
-    ``wanted`` (columns: the group columns and ``want_rank``)."""
-    w = wanted.select(*[F.col(c).alias(f"_w_{c}") for c in group_cols], F.col("want_rank").alias("_w_rank"))
-    cond = reduce(lambda a, b: a & b, [ranked[c].eqNullSafe(w[f"_w_{c}"]) for c in group_cols], F.lit(True))
-    cond = cond & (ranked[rank_col] == w["_w_rank"])
-    return ranked.join(w, cond, "left_semi")
+def values_at_ranks(counted: DataFrame, wanted: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """``(group..., want_rank, value)``: the value at each wanted rank.
+
+    ``counted`` comes from :func:`value_counts`; ``wanted`` holds a few
+    ``(group..., want_rank)`` rows, gathered into one array per group and
+    matched against each distinct value's rank range."""
+    group_cols = list(group_cols)
+    arr = wanted.groupBy(*[F.col(c).alias(f"_w_{c}") for c in group_cols]).agg(F.collect_set("want_rank").alias("_ranks"))
+    cond = reduce(lambda a, b: a & b, [counted[c].eqNullSafe(arr[f"_w_{c}"]) for c in group_cols], F.lit(True))
+    j = counted.join(F.broadcast(arr), cond, "inner")
+    hit = F.filter("_ranks", lambda r: (r >= F.col("first_rank")) & (r <= F.col("last_rank")))
+    return j.select(*group_cols, F.explode(hit).alias("want_rank"), F.col(value_col).alias("value"))
 
 
 def exact_quantiles(
@@ -162,21 +172,17 @@ def exact_quantiles(
     * ``averaged`` (type 2): with ``j = n p``, the mean of ``x(j)`` and
       ``x(j + 1)`` when ``j`` is whole, else ``x(ceil j)``.
 
-    Only the ranks that are needed are kept after ranking, so the result is
-    one row per group and percent: ``(group..., pct, value, n)``.
+    Result: one row per group and percent, ``(group..., pct, value, n)``.
     """
     group_cols = list(group_cols)
-    vals = long_df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).cast("double").alias("_x"))
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    pct_arr = F.array(*[F.lit(float(p)) for p in pcts])
-    grid = counts.withColumn("pct", F.explode(pct_arr))
+    counted = value_counts(long_df, group_cols, value_col)
+    sizes = counted.groupBy(*group_cols).agg(F.first("n").alias("n"))
+    grid = sizes.withColumn("pct", F.explode(F.array(*[F.lit(float(p)) for p in pcts])))
     n = F.col("n")
     if method == "linear":
         pos = F.round((n - 1) * F.col("pct") / 100.0, 9)
         lo = F.floor(pos) + 1
-        frac = pos - F.floor(pos)
-        hi = F.least(lo + 1, n)
-        grid = grid.withColumns({"_lo": lo.cast("long"), "_hi": hi.cast("long"), "_w": frac})
+        grid = grid.withColumns({"_lo": lo.cast("long"), "_hi": F.least(lo + 1, n).cast("long"), "_w": pos - F.floor(pos)})
     elif method == "averaged":
         j = F.round(n * F.col("pct") / 100.0, 9)
         whole = j == F.floor(j)
@@ -185,17 +191,14 @@ def exact_quantiles(
         grid = grid.withColumns({"_lo": lo.cast("long"), "_hi": hi.cast("long"), "_w": F.when(whole, 0.5).otherwise(0.0)})
     else:
         raise ValueError(f"unknown quantile method {method!r}")
-    wanted = grid.select(*group_cols, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("want_rank")).distinct()
-    ranked = row_ranks(vals, group_cols, ["_x"])
-    picked = values_at_ranks(ranked, wanted, group_cols).select(*group_cols, F.col("rank_no"), "_x")
-    lo_v = picked.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], F.col("rank_no").alias("_r1"), F.col("_x").alias("_x_lo"))
-    hi_v = picked.select(*[F.col(c).alias(f"_h_{c}") for c in group_cols], F.col("rank_no").alias("_r2"), F.col("_x").alias("_x_hi"))
-    g = grid.join(
-        lo_v, reduce(lambda a, b: a & b, [grid[c].eqNullSafe(lo_v[f"_g_{c}"]) for c in group_cols], F.lit(True)) & (grid["_lo"] == lo_v["_r1"]), "left"
-    )
-    g = g.join(
-        hi_v, reduce(lambda a, b: a & b, [g[c].eqNullSafe(hi_v[f"_h_{c}"]) for c in group_cols], F.lit(True)) & (g["_hi"] == hi_v["_r2"]), "left"
-    )
+    wanted = grid.select(*group_cols, F.explode(F.array("_lo", "_hi")).alias("want_rank"))
+    vals = values_at_ranks(counted, wanted, group_cols, value_col)
+    lo_v = vals.select(*[F.col(c).alias(f"_a_{c}") for c in group_cols], F.col("want_rank").alias("_r1"), F.col("value").alias("_x_lo"))
+    hi_v = vals.select(*[F.col(c).alias(f"_b_{c}") for c in group_cols], F.col("want_rank").alias("_r2"), F.col("value").alias("_x_hi"))
+    c1 = reduce(lambda a, b: a & b, [grid[c].eqNullSafe(lo_v[f"_a_{c}"]) for c in group_cols], F.lit(True)) & (grid["_lo"] == lo_v["_r1"])
+    g = grid.join(lo_v, c1, "left")
+    c2 = reduce(lambda a, b: a & b, [g[c].eqNullSafe(hi_v[f"_b_{c}"]) for c in group_cols], F.lit(True)) & (g["_hi"] == hi_v["_r2"])
+    g = g.join(hi_v, c2, "left")
     if method == "linear":
         value = F.col("_x_lo") + F.col("_w") * (F.col("_x_hi") - F.col("_x_lo"))
     else:

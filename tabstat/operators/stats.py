@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabstat.functions.distributions import t_p_value
 from tabstat.functions.scalars import normal_log_cdf, normal_log_upper_tail, normal_quantile
 from tabstat.operators.aggregates import unpivot_columns
-from tabstat.operators.ordering import exact_quantiles, row_ranks, top_k_per_group, values_at_ranks
+from tabstat.operators.ordering import exact_quantiles, prefix_sums, top_k_per_group, value_counts, values_at_ranks
 
 
 def long_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -124,10 +124,10 @@ def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def location_tests(df: DataFrame, cols: Sequence[str], mu0: float = 0.0) -> DataFrame:
     """Student's t, sign and Wilcoxon signed-rank statistics against ``mu0``.
 
-    Signed ranks need mid-ranks of ``|x - mu0|``: rows are ranked in a
-    balanced global order, and each tie group's first and last rank come
-    from one aggregation per distinct value (so a hot value is pre-reduced in
-    every task).  ``S = sum of positive ranks - m(m + 1)/4``.
+    Signed ranks use mid-ranks of ``|x - mu0|``: distinct magnitudes are
+    counted (a heavily repeated value collapses in the map-side aggregate),
+    their rank ranges come from balanced running sums of the counts, and
+    ``S = sum over magnitudes of n_positive * mid-rank - m(m + 1)/4``.
     """
     long = long_values(df, cols).withColumn("d", F.col("value") - F.lit(mu0))
     basic = long.groupBy("column_name").agg(
@@ -137,15 +137,14 @@ def location_tests(df: DataFrame, cols: Sequence[str], mu0: float = 0.0) -> Data
         F.count_if(F.col("d") > 0).alias("_pos"),
         F.count_if(F.col("d") < 0).alias("_neg"),
     )
-    nz = long.where(F.col("d") != 0).select("column_name", F.abs("d").alias("a"), (F.col("d") > 0).alias("pos"))
-    ranked = row_ranks(nz, ["column_name"], ["a"])
-    ties = ranked.groupBy("column_name", "a").agg(
-        F.min("rank_no").alias("r1"), F.max("rank_no").alias("r2"), F.count_if("pos").alias("npos"), F.count(F.lit(1)).alias("cnt")
-    )
-    sr = ties.groupBy("column_name").agg(
-        F.sum(F.col("npos") * (F.col("r1") + F.col("r2")) / 2.0).alias("_wplus"),
-        F.sum("cnt").alias("_m"),
+    mags = (
+        long.where(F.col("d") != 0)
+        .groupBy("column_name", F.abs("d").alias("a"))
+        .agg(F.count(F.lit(1)).alias("w"), F.count_if(F.col("d") > 0).alias("npos"))
     )
+    ranked = prefix_sums(mags, ["column_name"], ["a"], {"_last": F.col("w")})
+    mid = (F.col("_last") - F.col("w") + 1 + F.col("_last")) / 2.0
+    sr = ranked.groupBy("column_name").agg(F.sum(F.col("npos") * mid).alias("_wplus"), F.sum("w").alias("_m"))
     out = basic.join(sr, "column_name", "left")
     n = F.col("n").cast("double")
     t = F.try_divide(F.col("_mean"), F.col("_sd") / F.sqrt(n))
@@ -166,30 +165,30 @@ def normality_tests(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Kolmogorov-Smirnov D, Cramer-von Mises W2 and Anderson-Darling A2
     against a normal law with the sample mean and deviation.
 
-    Each statistic is a sum or maximum of per-row terms that depend only on
-    the row's position i, n and z(i) = Phi((x(i) - m)/s): the Anderson-
-    Darling pair term z(n+1-i) is re-indexed so every row contributes
-    ``(2i-1) ln z(i) + (2n+1-2i) ln(1 - z(i))``.  Logs of the normal law are
+    With sorted values x(1..n) and z(i) = Phi((x(i) - m)/s), each statistic
+    is a sum or maximum of per-position terms.  Tied values share z, so each
+    distinct value contributes its whole run of positions a..b in closed
+    form: KS ``max(b/n - z, z - (a-1)/n)``; CvM
+    ``w (z - (a+b-1)/(2n))^2 + (w^3 - w)/(12 n^2)``; AD (re-indexed so the
+    pair term z(n+1-i) becomes a per-position ln(1 - z(i)) term)
+    ``w (a+b-1) ln z + w (2n+1-a-b) ln(1-z)``.  Logs of the normal law are
     taken in log space, so far tails never give ln(0).
     """
     long = long_values(df, cols)
-    params = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"), F.stddev_samp("value").alias("s")
-    )
-    ranked = row_ranks(long.select("column_name", "value"), ["column_name"], ["value"])
-    rows = ranked.join(F.broadcast(params), "column_name")
-    w = (F.col("value") - F.col("m")) / F.col("s")
-    i = F.col("rank_no").cast("double")
-    n = F.col("n").cast("double")
-    rows = rows.withColumns({"_lz": normal_log_cdf(w), "_lq": normal_log_upper_tail_signed(w)})
+    params = long.groupBy("column_name").agg(F.avg("value").alias("m"), F.stddev_samp("value").alias("s"))
+    counted = value_counts(long, ["column_name"], "value").join(F.broadcast(params), "column_name")
+    wz = (F.col("value") - F.col("m")) / F.col("s")
+    rows = counted.withColumns({"_lz": normal_log_cdf(wz), "_lq": normal_log_upper_tail_signed(wz)})
     z = F.exp("_lz")
+    a, b, w = F.col("first_rank").cast("double"), F.col("last_rank").cast("double"), F.col("w").cast("double")
+    n = F.col("n").cast("double")
     terms = rows.select(
         "column_name",
         "n",
         "s",
-        F.greatest(i / n - z, z - (i - 1) / n).alias("_d"),
-        F.pow(z - (2 * i - 1) / (2 * n), 2).alias("_w"),
-        ((2 * i - 1) * F.col("_lz") + (2 * n + 1 - 2 * i) * F.col("_lq")).alias("_a"),
+        F.greatest(b / n - z, z - (a - 1) / n).alias("_d"),
+        (w * F.pow(z - (a + b - 1) / (2 * n), 2) + (w * w * w - w) / (12 * n * n)).alias("_w"),
+        (w * (a + b - 1) * F.col("_lz") + w * (2 * n + 1 - a - b) * F.col("_lq")).alias("_a"),
     )
     agg = terms.groupBy("column_name").agg(
         F.first("n").alias("n"), F.first("s").alias("s"), F.max("_d").alias("_dmax"), F.sum("_w").alias("_wsum"), F.sum("_a").alias("_asum")
@@ -198,7 +197,7 @@ def normality_tests(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     nn = F.col("n").cast("double")
     return agg.select(
         "column_name",
-        "n",
+        F.col("n").cast("bigint").alias("n"),
         F.when(ok, F.col("_dmax")).alias("ks_d"),
         F.when(ok, F.lit(1.0) / (12 * nn) + F.col("_wsum")).alias("cvm_w2"),
         F.when(ok, -nn - F.col("_asum") / nn).alias("ad_a2"),
@@ -222,23 +221,25 @@ def extreme_values(df: DataFrame, cols: Sequence[str], key: str, n: int = 5) ->
 
 def normal_qq(df: DataFrame, cols: Sequence[str], points: int = 200) -> DataFrame:
     """Ordered values against normal scores ``Phi^-1((i - 3/8)/(n + 1/4))``,
-    thinned to about ``points`` ranks spread evenly from 1 to n."""
+    thinned to the ranks ``round(1 + (n - 1) j / (points - 1))`` (all ranks
+    when n <= points)."""
     long = long_values(df, cols)
-    counts = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    counted = value_counts(long, ["column_name"], "value")
+    sizes = counted.groupBy("column_name").agg(F.first("n").alias("n"))
     j = F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
-    grid = counts.select("column_name", "n", j.alias("j"))
+    grid = sizes.select("column_name", "n", j.alias("j"))
     grid = grid.select(
         "column_name",
-        "n",
         F.when(F.col("n") <= points, F.col("j") + 1)
         .otherwise(F.floor(F.lit(1.0) + (F.col("n") - 1) * F.col("j") / F.lit(float(points - 1)) + F.lit(0.5)))
         .cast("long")
         .alias("want_rank"),
-    ).where(F.col("want_rank") <= F.col("n")).distinct()
-    ranked = row_ranks(long.select("column_name", "value"), ["column_name"], ["value"])
-    kept = values_at_ranks(ranked, grid, ["column_name"]).join(F.broadcast(counts), "column_name")
-    score = normal_quantile((F.col("rank_no") - F.lit(0.375)) / (F.col("n") + F.lit(0.25)))
-    return kept.select("column_name", F.col("rank_no").cast("bigint"), "value", score.alias("normal_score"))
+        "n",
+    ).where(F.col("want_rank") <= F.col("n"))
+    kept = values_at_ranks(counted, grid.select("column_name", "want_rank"), ["column_name"], "value")
+    kept = kept.join(F.broadcast(sizes), "column_name")
+    score = normal_quantile((F.col("want_rank") - F.lit(0.375)) / (F.col("n") + F.lit(0.25)))
+    return kept.select("column_name", F.col("want_rank").cast("bigint").alias("rank_no"), "value", score.alias("normal_score"))
 
 
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:

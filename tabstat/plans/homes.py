@@ -103,7 +103,7 @@ def running_price_mean(clean: DataFrame) -> DataFrame:
     run = prefix_sums(
         rows,
         ["zipcode"],
-        ["zpid", F.col("lastsoldprice").asc_nulls_first()],
+        ["zpid", "lastsoldprice"],
         {
             "running_n": F.lit(1).cast("long"),
             "_s": F.coalesce(F.col("lastsoldprice"), F.lit(0.0)),
