@@ -63,26 +63,34 @@ def format_amount(c: ColumnOrName, digits: int = 2) -> Column:
     return F.format_number(round_half_up(c, digits), digits)
 
 
-# Coefficients of the normal tail approximation 26.2.17 in Abramowitz and
-# Stegun (1964), absolute error below 7.5e-8: p, then b1..b5.
-_AS_P = 0.2316419
-_AS_B = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+# Coefficients of Hart's rational approximation of the normal tail
+# (algorithm 5666, 1968), accurate to double precision for |x| < 7.07, with a
+# continued fraction beyond: numerator n0..n6 and denominator d0..d7, highest
+# power first.
+_HART_NUM = (3.52624965998911e-02, 0.700383064443688, 6.37396220353165, 33.912866078383, 112.079291497871, 221.213596169931, 220.206867912376)
+_HART_DEN = (8.83883476483184e-02, 1.75566716318264, 16.064177579207, 86.7807322029461, 296.564248779674, 637.333633378831, 793.826512519948, 440.413735824752)
+_HART_CUT = 7.07106781186547
+_SQRT_2PI = math.sqrt(2.0 * math.pi)
 _LOG_SQRT_2PI = 0.5 * math.log(2.0 * math.pi)
 
 
-def _tail_poly(ax: Column) -> Column:
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(_AS_P) * ax)
-    poly = F.lit(_AS_B[4])
-    for b in reversed(_AS_B[:4]):
-        poly = poly * t + F.lit(b)
-    return poly * t
+def _horner_desc(coefs, x: Column) -> Column:
+    acc = F.lit(coefs[0])
+    for k in coefs[1:]:
+        acc = acc * x + F.lit(k)
+    return acc
 
 
 def normal_log_upper_tail(c: ColumnOrName) -> Column:
     """``ln(1 - Phi(x))`` for x >= 0, computed in log space so that far tails
     do not underflow to ``ln(0)``."""
     x = _c(c)
-    return -(x * x) / F.lit(2.0) - F.lit(_LOG_SQRT_2PI) + F.ln(_tail_poly(x))
+    central = F.ln(_horner_desc(_HART_NUM, x) / _horner_desc(_HART_DEN, x))
+    b = x + F.lit(0.65)
+    for k in (4.0, 3.0, 2.0, 1.0):
+        b = x + F.lit(k) / b
+    tail = -F.ln(b) - F.lit(_LOG_SQRT_2PI)
+    return -(x * x) / F.lit(2.0) + F.when(x < _HART_CUT, central).otherwise(tail)
 
 
 def normal_log_cdf(c: ColumnOrName) -> Column:
@@ -108,23 +116,16 @@ _ACK_D = (7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.
 _ACK_LOW = 0.02425
 
 
-def _horner(coefs, x: Column) -> Column:
-    acc = F.lit(coefs[0])
-    for k in coefs[1:]:
-        acc = acc * x + F.lit(k)
-    return acc
-
-
 def normal_quantile(c: ColumnOrName) -> Column:
     """Inverse standard normal distribution function for 0 < p < 1."""
     p = _c(c)
     q = p - F.lit(0.5)
     r = q * q
-    central = _horner(_ACK_A, r) * q / (_horner(_ACK_B, r) * r + F.lit(1.0))
+    central = _horner_desc(_ACK_A, r) * q / (_horner_desc(_ACK_B, r) * r + F.lit(1.0))
     ql = F.sqrt(F.lit(-2.0) * F.ln(p))
-    lower = _horner(_ACK_C, ql) / (_horner(_ACK_D, ql) * ql + F.lit(1.0))
+    lower = _horner_desc(_ACK_C, ql) / (_horner_desc(_ACK_D, ql) * ql + F.lit(1.0))
     qu = F.sqrt(F.lit(-2.0) * F.ln(F.lit(1.0) - p))
-    upper = -_horner(_ACK_C, qu) / (_horner(_ACK_D, qu) * qu + F.lit(1.0))
+    upper = -_horner_desc(_ACK_C, qu) / (_horner_desc(_ACK_D, qu) * qu + F.lit(1.0))
     return (
         F.when((p <= 0) | (p >= 1), F.lit(None).cast("double"))
         .when(p < _ACK_LOW, lower)

@@ -30,10 +30,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabstat.session import shuffle_partitions
 
 _BLK = "_blk"
 SAMPLES_PER_BLOCK = 20
+ROWS_PER_BLOCK = 2_000_000
+MAX_BLOCKS = 4096
 
 
 def _col(c) -> Column:
@@ -52,10 +53,14 @@ def _block_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
     return F.when(key > bounds[mid], _block_of(key, bounds, mid + 1, hi)).otherwise(_block_of(key, bounds, lo, mid))
 
 
-def block_boundaries(df: DataFrame, keys: Sequence[str], n_blocks: int, seed: int = 17) -> list[tuple]:
-    """About ``n_blocks - 1`` ascending key tuples that cut ``df`` into blocks of
-    similar size, from a seeded sample of about 20 keys per block."""
+def block_boundaries(df: DataFrame, keys: Sequence[str], n_blocks: int | None = None, seed: int = 17) -> list[tuple]:
+    """Ascending key tuples that cut ``df`` into blocks of similar size, from a
+    seeded sample of about 20 keys per block.  Without ``n_blocks``, a block
+    holds about ``ROWS_PER_BLOCK`` rows (at most ``MAX_BLOCKS`` blocks), so
+    small inputs make one block and skip the sample."""
     n = df.count()
+    if n_blocks is None:
+        n_blocks = min(MAX_BLOCKS, -(-n // ROWS_PER_BLOCK))
     if n == 0 or n_blocks <= 1:
         return []
     frac = min(1.0, SAMPLES_PER_BLOCK * n_blocks / n)
@@ -74,7 +79,6 @@ def block_boundaries(df: DataFrame, keys: Sequence[str], n_blocks: int, seed: in
 def with_blocks(df: DataFrame, keys: Sequence[str], n_blocks: int | None = None) -> DataFrame:
     """Add ``_blk``: the index of the key range (in ascending key order, NULLs
     first) that holds the row."""
-    n_blocks = n_blocks or shuffle_partitions(df.sparkSession)
     bounds = block_boundaries(df, keys, n_blocks)
     if not bounds:
         return df.withColumn(_BLK, F.lit(0))
@@ -238,3 +242,32 @@ def head_rows(df: DataFrame, n: int, key: Sequence) -> DataFrame:
 def stack_rows(dfs: Sequence[DataFrame]) -> DataFrame:
     """Union keeping duplicates, matching columns by name."""
     return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+def running_mean(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str) -> DataFrame:
+    """Running count, sum and mean of ``col`` per group in ``order``, with
+    first-row and last-row flags.  A missing value makes the running sum (and
+    mean) missing from that row on, as a running ``+`` would."""
+    keys, order = list(keys), list(order)
+    run = prefix_sums(
+        df,
+        keys,
+        order,
+        {
+            "running_n": F.lit(1).cast("long"),
+            "_s": F.coalesce(F.col(col).cast("double"), F.lit(0.0)),
+            "_nulls": F.col(col).isNull().cast("long"),
+        },
+    )
+    sizes = df.groupBy(*[F.col(k).alias(f"_z_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_size"))
+    cond = reduce(lambda a, b: a & b, [run[k].eqNullSafe(sizes[f"_z_{k}"]) for k in keys], F.lit(True))
+    run = run.join(sizes, cond).drop(*[f"_z_{k}" for k in keys])
+    running_sum = F.when(F.col("_nulls") == 0, F.col("_s"))
+    return run.withColumns(
+        {
+            "running_sum": running_sum,
+            "running_mean": running_sum / F.col("running_n"),
+            "is_first": F.col("running_n") == 1,
+            "is_last": F.col("running_n") == F.col("_size"),
+        }
+    ).drop("_s", "_nulls", "_size")

@@ -13,8 +13,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NATURAL_KEY = ("area_code", "item_code", "element_code", "year")
+_FIXED_WIDTH = (T.IntegralType, T.DoubleType, T.FloatType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType, T.DecimalType)
 
 
 def select_columns(df: DataFrame, cols: Sequence[str] | slice, rename: dict[str, str] | None = None) -> DataFrame:
@@ -76,11 +78,20 @@ def current_facts(
     key = list(key)
     payload = [c for c in facts.columns if c not in key and c != version_col]
     src = facts.repartition(*cluster_by) if cluster_by else facts
-    aggs = [F.max(F.struct(F.col(version_col).alias("_ver"), *[F.col(c) for c in payload])).alias("_cur")]
+    fixed = all(isinstance(facts.schema[c].dataType, _FIXED_WIDTH) for c in payload)
+    if fixed:
+        # Fixed-width payloads keep a hash aggregation: one max_by per column
+        # (rows tied on the version are copies, so the columns stay aligned).
+        aggs = [F.max_by(c, version_col).alias(c) for c in payload] + [F.max(version_col).alias(version_col)]
+    else:
+        aggs = [F.max(F.struct(F.col(version_col).alias("_ver"), *[F.col(c) for c in payload])).alias("_cur")]
     if with_versions:
         aggs.append(F.count_distinct(version_col).cast("int").alias("versions"))
     grouped = src.groupBy(*key).agg(*aggs)
-    cols = [F.col(c) for c in key] + [F.col(f"_cur.{c}").alias(c) for c in payload] + [F.col("_cur._ver").alias(version_col)]
+    if fixed:
+        cols = [F.col(c) for c in key] + [F.col(c) for c in payload] + [F.col(version_col)]
+    else:
+        cols = [F.col(c) for c in key] + [F.col(f"_cur.{c}").alias(c) for c in payload] + [F.col("_cur._ver").alias(version_col)]
     if with_versions:
         cols.append(F.col("versions"))
     return grouped.select(*cols)

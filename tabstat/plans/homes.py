@@ -15,7 +15,7 @@ from tabstat.functions.scalars import date_number, format_amount, parse_date
 from tabstat.operators.aggregates import class_means, frequency_table, group_mean, group_mean_strict
 from tabstat.operators.charts import box_stats, scatter_grid
 from tabstat.operators.linear import coefficient_table, compare_fits, ols_fit, score_linear
-from tabstat.operators.ordering import prefix_sums
+from tabstat.operators.ordering import running_mean
 from tabstat.operators.stats import (
     correlate_with,
     extreme_values,
@@ -100,29 +100,8 @@ def running_price_mean(clean: DataFrame) -> DataFrame:
     running sum NULL from there on.  Zipcodes may be very uneven (one holds a
     tenth of all listings), so the running sums use balanced blocks."""
     rows = clean.select("zipcode", "zpid", "lastsoldprice")
-    run = prefix_sums(
-        rows,
-        ["zipcode"],
-        ["zpid", "lastsoldprice"],
-        {
-            "running_n": F.lit(1).cast("long"),
-            "_s": F.coalesce(F.col("lastsoldprice"), F.lit(0.0)),
-            "_nulls": F.col("lastsoldprice").isNull().cast("long"),
-        },
-    )
-    sizes = rows.groupBy(F.col("zipcode").alias("_zk")).agg(F.count(F.lit(1)).alias("_size"))
-    run = run.join(sizes, run["zipcode"].eqNullSafe(sizes["_zk"])).drop("_zk")
-    running_sum = F.when(F.col("_nulls") == 0, F.col("_s"))
-    return run.select(
-        "zipcode",
-        "zpid",
-        "lastsoldprice",
-        "running_n",
-        running_sum.alias("running_sum"),
-        (running_sum / F.col("running_n")).alias("running_mean"),
-        (F.col("running_n") == 1).alias("is_first"),
-        (F.col("running_n") == F.col("_size")).alias("is_last"),
-    )
+    run = running_mean(rows, ["zipcode"], ["zpid", "lastsoldprice"], "lastsoldprice")
+    return run.select("zipcode", "zpid", "lastsoldprice", "running_n", "running_sum", "running_mean", "is_first", "is_last")
 
 
 def home_running_price_mean(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,14 +125,19 @@ def busiest_item(facts: DataFrame, areas: DataFrame, products: DataFrame, area:
     return row[0] if row else None
 
 
-def area_item_facts(facts: DataFrame, areas: DataFrame, products: DataFrame, elements: DataFrame, area: str, item: str) -> DataFrame:
+def area_item_facts(
+    facts: DataFrame, areas: DataFrame, products: DataFrame, elements: DataFrame, area: str, item: str, payload=("unit", "value", "flag")
+) -> DataFrame:
     """Current facts of the areas and items whose labels match the names,
-    labelled.  The label filters select a few codes, which Spark turns into
-    filters on the fact scan before the revision aggregation."""
+    labelled.  The matching codes (a handful: one label rarely has more than
+    a few codes) are read first and applied as ``IN`` filters, which reach
+    the Parquet scan as pushed filters before the revision aggregation."""
     a = areas.where(normalized_label("area") == normalized_label(F.lit(area))).select("area_code", "area")
     p = products.where(normalized_label("item") == normalized_label(F.lit(item))).select("item_code", "item")
-    matching = facts.join(F.broadcast(a.select("area_code")), "area_code", "left_semi").join(p.select("item_code"), "item_code", "left_semi")
-    cur = current_facts(matching)
+    area_codes = [r[0] for r in a.select("area_code").distinct().collect()]
+    item_codes = [r[0] for r in p.select("item_code").distinct().collect()]
+    matching = facts.where(F.col("area_code").isin(area_codes) & F.col("item_code").isin(item_codes))
+    cur = current_facts(matching.select("area_code", "item_code", "element_code", "year", *payload, "loaded_at"))
     return cur.join(F.broadcast(a), "area_code").join(p, "item_code").join(
         F.broadcast(elements.select("element_code", "element")), "element_code", "left"
     )
@@ -182,7 +187,7 @@ def production_area_item_report(spark: SparkSession, folder: str, area: str = DE
 def yearly_pivot(facts: DataFrame, areas: DataFrame, products: DataFrame, elements: DataFrame, area: str, item: str) -> DataFrame:
     """One row per year with the three elements side by side, summed over
     all matching item codes."""
-    rows = area_item_facts(facts, areas, products, elements, area, item)
+    rows = area_item_facts(facts, areas, products, elements, area, item, payload=("value",))
     return pivot_sum(rows, ["year"], "element", PIVOT_ELEMENTS, "value", PIVOT_COLUMNS)
 
 
