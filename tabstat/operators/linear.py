@@ -176,3 +176,10 @@ def level_equations(spark: SparkSession, fit: OlsFit, factor: str, levels: Seque
                 continue
             rows.append((lv, term, b + shift if term == "intercept" else b))
     return spark.createDataFrame(rows, f"{factor} string, term string, coefficient double")
+
+
+def ols_top_correlated(df: DataFrame, target: str, ranked: list[str], k: int) -> tuple[list[str], OlsFit]:
+    """Least squares of ``target`` on the first ``k`` columns of ``ranked``
+    (columns ordered by the strength of their correlation with the target)."""
+    chosen = list(ranked[:k])
+    return chosen, ols_fit(df, target, chosen)

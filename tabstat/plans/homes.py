@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabstat.functions.scalars import date_number, format_amount, parse_date
 from tabstat.operators.aggregates import class_means, frequency_table, group_mean, group_mean_strict
 from tabstat.operators.charts import box_stats, scatter_grid
-from tabstat.operators.linear import coefficient_table, compare_fits, ols_fit, score_linear
+from tabstat.operators.linear import coefficient_table, compare_fits, fit_summary_row, ols_fit, ols_top_correlated, score_linear
 from tabstat.operators.ordering import running_mean
 from tabstat.operators.stats import (
     correlate_with,
@@ -63,6 +63,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
 
 
 def listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned listings read from ``folder``."""
     return clean_listings(load_table(spark, folder, "home_listings"))
 
 
@@ -134,22 +135,27 @@ def home_price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def home_price_moments(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, sums, spread, sums of squares and sample shape statistics of the two prices."""
     return moments(listings(spark, folder), PRICE_COLUMNS)
 
 
 def home_price_location_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Student's t (with two-sided p), sign and signed-rank statistics of the two prices against 0."""
     return location_tests(listings(spark, folder), PRICE_COLUMNS, 0.0)
 
 
 def home_price_normality(spark: SparkSession, folder: str) -> DataFrame:
+    """Kolmogorov-Smirnov, Cramer-von Mises and Anderson-Darling statistics of the two prices."""
     return normality_tests(listings(spark, folder), PRICE_COLUMNS)
 
 
 def home_price_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """The five lowest and highest values of the two prices with their listing ids."""
     return extreme_values(listings(spark, folder), PRICE_COLUMNS, "zpid", 5)
 
 
 def home_price_normal_qq(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered prices against normal scores, thinned to 200 ranks per column."""
     return normal_qq(listings(spark, folder), PRICE_COLUMNS, 200)
 
 
@@ -191,6 +197,24 @@ def home_zestimate_ols_compare(spark: SparkSession, folder: str) -> DataFrame:
     return compare_fits(spark, fits)
 
 
+def home_zestimate_ols_top_correlated(spark: SparkSession, folder: str, sizes=(3, 5)) -> DataFrame:
+    """Least-squares models of zestimate on the 3 and the 5 columns most
+    correlated with it (by |r| among the correlated columns), compared by fit
+    statistics and ranked by adjusted R squared."""
+    clean = _numeric_listings(listings(spark, folder))
+    order = [r["column_name"] for r in correlate_with(clean, "zestimate", CORRELATED_COLUMNS).where(F.col("r").isNotNull()).orderBy("rank_no").collect()]
+    rows = []
+    for k in sizes:
+        chosen, fit = ols_top_correlated(clean, "zestimate", order, k)
+        rows.append((f"top{k}", chosen, *fit_summary_row(f"top{k}", fit)[1:]))
+    ranked = sorted(range(len(rows)), key=lambda i: (-(rows[i][5] if rows[i][5] is not None else -1e300), rows[i][0]))
+    rank = {i: r + 1 for r, i in enumerate(ranked)}
+    return spark.createDataFrame(
+        [(*row, rank[i]) for i, row in enumerate(rows)],
+        "model string, predictors array<string>, n bigint, p int, r2 double, adj_r2 double, residual_se double, f_value double, rank_no int",
+    )
+
+
 def score_new_houses(spark: SparkSession, clean: DataFrame, new_houses: DataFrame, store: str) -> DataFrame:
     """Fit the five-predictor model, store its coefficients as a table under
     ``store``, and score ``new_houses`` by column name; the predictions are

@@ -80,6 +80,7 @@ def _memo(spark: SparkSession, folder: str, name: str, build):
 
 
 def policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Policies with ``log_charges`` (NULL when charges are not positive)."""
     df = load_table(spark, folder, "insurance_policies")
     return df.withColumn("log_charges", log_transform("charges"))
 
@@ -93,18 +94,22 @@ def split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_rows(spark, folder):
+    """The training side of the exact split."""
     return split(spark, folder).where(F.col("part") == "train")
 
 
 def test_rows(spark, folder):
+    """The test side of the exact split."""
     return split(spark, folder).where(F.col("part") == "test")
 
 
 def insurance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles, mean and missing count per numeric column; level counts per text column."""
     return summarize_table(policies(spark, folder), ["age", "bmi", "children", "charges", "log_charges"], list(FACTORS))
 
 
 def insurance_exact_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly 70 percent of the rows train, chosen by a seeded hash order."""
     return split(spark, folder).select("policy_id", "part")
 
 
@@ -125,6 +130,7 @@ def _ols(spark, folder):
 
 
 def linear_predictions(spark, folder) -> DataFrame:
+    """Test rows scored by the least-squares model of log charges."""
     fit, terms = _ols(spark, folder)
     scored = score_linear(test_rows(spark, folder), fit.coefficients(), "predicted", terms)
     return scored.select("policy_id", F.col("log_charges").alias("actual"), "predicted")
@@ -187,6 +193,7 @@ def _tree(spark, folder):
 
 
 def tree_predictions(spark, folder, root) -> DataFrame:
+    """Test rows routed through a tree: predicted training-leaf mean and leaf id."""
     prepared = _feature_model(spark, folder).transform(test_rows(spark, folder))
     cols = _feature_cols()
     return prepared.select(
@@ -198,6 +205,7 @@ def tree_predictions(spark, folder, root) -> DataFrame:
 
 
 def insurance_tree_regress(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, variables used, residual mean deviance and test error of the regression tree."""
     root = _tree(spark, folder)
     n_train = root.n
     lv = leaves(root)
@@ -273,6 +281,7 @@ def _forest(spark, folder):
 
 
 def forest_predictions(spark, folder, rows: DataFrame | None = None) -> DataFrame:
+    """Rows scored by the random forest (test rows by default)."""
     rows = rows if rows is not None else test_rows(spark, folder)
     scored = _forest(spark, folder).transform(_feature_model(spark, folder).transform(rows))
     return scored.select("policy_id", F.col("log_charges").alias("actual"), F.col("prediction").alias("predicted"))
@@ -285,6 +294,7 @@ def insurance_forest_regress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insurance_forest_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised impurity importance of each predictor in the forest, ranked."""
     imp = _forest(spark, folder).featureImportances.toArray()
     df = spark.createDataFrame([(p, float(imp[i])) for i, p in enumerate(PREDICTORS)], "predictor string, importance double")
     return df.withColumn("rank_no", F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("predictor"))).cast("int"))
@@ -313,6 +323,7 @@ def insurance_permutation_importance(spark: SparkSession, folder: str, seed: int
 
 
 def insurance_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Test error of the linear model, pruned tree and forest, ranked."""
     errors = [
         _mse(linear_predictions(spark, folder)).select(F.lit("linear").alias("model"), "n_test", "mse"),
         _mse(tree_predictions(spark, folder, _pruned(spark, folder))).select(F.lit("pruned_tree").alias("model"), "n_test", "mse"),
@@ -325,6 +336,7 @@ def insurance_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_points(spark, folder) -> DataFrame:
+    """Policies with the clustering columns assembled into a feature vector."""
     return assemble(policies(spark, folder).where(F.col("log_charges").isNotNull()), CLUSTER_COLUMNS)
 
 
@@ -333,6 +345,7 @@ def _kmeans(spark, folder):
 
 
 def clustered(spark, folder) -> DataFrame:
+    """Policies with their cluster of the best two-cluster k-means solution."""
     model = _kmeans(spark, folder)
     return assign(cluster_points(spark, folder), model, relabel_by(model, CLUSTER_COLUMNS.index("charges")))
 
@@ -349,10 +362,12 @@ def _curve(spark, folder):
 
 
 def insurance_wss_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Within-cluster sum of squares for k = 1..10 (k = 1 exact)."""
     return spark.createDataFrame([(k, w) for k, w, _ in _curve(spark, folder)], "k int, wss double")
 
 
 def insurance_silhouette_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact mean Euclidean silhouette of the clustering for each k = 2..10."""
     points = cluster_points(spark, folder)
     rows = []
     for k, _, model in _curve(spark, folder):

@@ -29,6 +29,7 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Final price and annual yield of every series."""
     return series_outcomes(*_inputs(spark, folder))
 
 
@@ -43,6 +44,7 @@ def price_series_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_scenario_yields(spark: SparkSession, folder: str) -> DataFrame:
+    """Series count and mean annual yield per scenario."""
     return scenario_yields(outcomes(spark, folder))
 
 
@@ -59,11 +61,13 @@ def price_paired_win_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_expected_call_payoff(spark: SparkSession, folder: str, start: float = 200.0, strike: float = 225.0) -> DataFrame:
+    """Undiscounted expected call payoff at ``strike`` for series started at ``start``."""
     o = outcomes(spark, folder).where(F.col("start_price") == F.lit(start))
     return expected_call_payoff(o, strike)
 
 
 def price_best_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The series ending highest in each scenario."""
     return best_series(outcomes(spark, folder))
 
 

@@ -39,8 +39,11 @@ def _star(spark: SparkSession, folder: str):
 
 
 def production_catalog_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count of every table of the production star, in one result."""
-    return table_row_counts(load_tables(spark, folder, PRODUCTION_TABLES))
+    """Row count of every table of the production star, in one result.  The
+    ten-row preview of each table is stored beside it as a side output."""
+    tables = load_tables(spark, folder, PRODUCTION_TABLES)
+    save_table(table_samples(tables, 10), f"{work_dir(spark, 'production_catalog_profile', folder)}/preview")
+    return table_row_counts(tables)
 
 
 def production_catalog_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

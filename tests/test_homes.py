@@ -8,7 +8,7 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from conftest import assert_matches_sql, duck
+from sqlcheck import assert_matches_sql, duck
 from tabstat.plans import homes as H
 
 CASES = [

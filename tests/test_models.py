@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck
+from sqlcheck import duck
 from tabstat.plans import cover as C
 from tabstat.plans import insurance as I
 

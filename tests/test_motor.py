@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import assert_matches_sql, duck
+from sqlcheck import assert_matches_sql, duck
 from tabstat.plans import motor as M
 
 CASES = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from tabstat.plans import prices as P
 
 CASES = [

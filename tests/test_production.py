@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, duck
+from sqlcheck import assert_matches_sql, duck
 from tabstat.plans import production as P
 
 CASES = [
