@@ -121,9 +121,10 @@ def product_label_search(spark: SparkSession, folder: str, pattern: str = "apple
 def busiest_item(facts: DataFrame, areas: DataFrame, products: DataFrame, area: str) -> str | None:
     """The item label with the most current facts in ``area`` (ties to the
     smallest label): the default item of a report when none is named."""
-    cur = current_facts(facts.select("area_code", "item_code", "element_code", "year", "loaded_at"))
-    a = F.broadcast(areas.where(normalized_label("area") == normalized_label(F.lit(area))).select("area_code"))
-    counts = cur.join(a, "area_code").join(products.select("item_code", "item"), "item_code").groupBy("item").count()
+    codes = [r[0] for r in areas.where(normalized_label("area") == normalized_label(F.lit(area))).select("area_code").distinct().collect()]
+    in_area = facts.where(F.col("area_code").isin(codes)).select("area_code", "item_code", "element_code", "year", "loaded_at")
+    cur = current_facts(in_area)
+    counts = cur.join(products.select("item_code", "item"), "item_code").groupBy("item").count()
     row = counts.orderBy(F.desc("count"), F.asc("item")).select("item").first()
     return row[0] if row else None
 

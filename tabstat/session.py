@@ -9,6 +9,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Bumped whenever the layout of stored job tables changes, so that a new
+# layout never resumes from progress recorded under an older one.
+STORE_LAYOUT = "2"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,7 +37,8 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     Reruns of a job on the same inputs find their earlier tables (so loads are
     idempotent); a job over different inputs never sees them.
     """
-    tag = hashlib.sha1("|".join(os.path.abspath(i) if "://" not in i else i for i in inputs).encode()).hexdigest()[:12]
+    keys = [STORE_LAYOUT, *(os.path.abspath(i) if "://" not in i else i for i in inputs)]
+    tag = hashlib.sha1("|".join(keys).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tabstat/{job}/{tag}"
 
 

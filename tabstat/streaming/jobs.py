@@ -17,7 +17,7 @@ from tabstat.functions.scalars import round_half_even
 from tabstat.operators.relational import NATURAL_KEY, check_codes
 from tabstat.session import work_dir
 from tabstat.sources.tables import load_table
-from tabstat.streaming.loads import append_by_day, batch_partition, newest_per_key, read_if_exists, run_stream
+from tabstat.streaming.loads import UpdateLog, append_by_day, batch_partition, run_stream
 
 SERIES_KEY = ("series_id", "scenario")
 
@@ -42,7 +42,9 @@ def production_facts_daily_append(spark: SparkSession, folder: str) -> DataFrame
     return append_by_day(facts, f"{out}/facts", f"{out}/appended_days")
 
 
-def merge_facts_stream(stream: DataFrame, areas: DataFrame, products: DataFrame, elements: DataFrame, store: str) -> None:
+def merge_facts_stream(
+    stream: DataFrame, areas: DataFrame, products: DataFrame, elements: DataFrame, store: str, compact_every: int = 20
+) -> None:
     """Upsert a stream of raw facts into the update log under ``store``: rows
     with unknown codes go to ``quarantine``, and each micro-batch logs the
     newest row of each natural key it carries."""
@@ -60,18 +62,21 @@ def merge_facts_stream(stream: DataFrame, areas: DataFrame, products: DataFrame,
             bad = checked.where(F.col("failed_column").isNotNull())
             bad.write.mode("overwrite").parquet(batch_partition(f"{store}/quarantine", batch_id))
             good = checked.where(F.col("failed_column").isNull()).drop("failed_column")
-            newest_per_key(good, NATURAL_KEY, "loaded_at").write.mode("overwrite").parquet(batch_partition(f"{store}/updates", batch_id))
+            facts_log(batch.sparkSession, store, compact_every).write(good, batch_id)
         finally:
             checked.unpersist()
 
     run_stream(stream, handle, f"{store}/checkpoint")
 
 
+def facts_log(spark: SparkSession, store: str, compact_every: int = 20) -> UpdateLog:
+    """The current-facts update log under ``store`` (newest by loaded_at)."""
+    return UpdateLog(spark, store, NATURAL_KEY, "loaded_at", compact_every)
+
+
 def current_from_log(spark: SparkSession, store: str) -> DataFrame | None:
-    log = read_if_exists(spark, f"{store}/updates")
-    if log is None:
-        return None
-    return newest_per_key(log.drop("batch_id"), NATURAL_KEY, "loaded_at")
+    """Current facts: the newest row per natural key over the update log."""
+    return facts_log(spark, store).current()
 
 
 def production_facts_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +97,13 @@ def production_facts_stream_merge(spark: SparkSession, folder: str) -> DataFrame
     return cur.select(*NATURAL_KEY, "unit", "value", "flag", "loaded_at")
 
 
-def latest_prices_stream(stream: DataFrame, starts: DataFrame, store: str) -> None:
+def prices_log(spark: SparkSession, store: str, compact_every: int = 20) -> UpdateLog:
+    """The latest-price update log under ``store``; a series' state only grows,
+    so its newest row is the one with the most steps received."""
+    return UpdateLog(spark, f"{store}/latest", SERIES_KEY, "steps_received", compact_every)
+
+
+def latest_prices_stream(stream: DataFrame, starts: DataFrame, store: str, compact_every: int = 20) -> None:
     """Keep, per series, the distinct steps received, the last step and the
     compounded price at it.  Repeated returns are dropped by the streaming
     de-duplication state; each micro-batch logs the updated series."""
@@ -111,17 +122,15 @@ def latest_prices_stream(stream: DataFrame, starts: DataFrame, store: str) -> No
             "last_step",
             round_half_even(F.col("start_price") * F.exp("log_sum"), 2).alias("price"),
         )
-        priced.write.mode("overwrite").parquet(batch_partition(f"{store}/updates", batch_id))
+        prices_log(batch.sparkSession, store, compact_every).write(priced, batch_id)
 
     run_stream(agg, handle, f"{store}/checkpoint", output_mode="update")
 
 
 def latest_from_log(spark: SparkSession, store: str) -> DataFrame | None:
-    log = read_if_exists(spark, f"{store}/updates")
-    if log is None:
-        return None
-    g = log.groupBy(*SERIES_KEY).agg(F.max(F.struct("steps_received", "last_step", "price")).alias("_s"))
-    return g.select(*SERIES_KEY, "_s.steps_received", "_s.last_step", "_s.price")
+    """Latest state per series over the update log."""
+    cur = prices_log(spark, store).current()
+    return None if cur is None else cur.select(*SERIES_KEY, "steps_received", "last_step", "price")
 
 
 def price_stream_latest(spark: SparkSession, folder: str) -> DataFrame:

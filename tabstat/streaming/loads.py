@@ -78,9 +78,59 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], version_col: str) -> Dat
 
 
 def batch_partition(root: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output under ``root``."""
     return f"{root}/batch_id={batch_id}"
 
 
+class UpdateLog:
+    """Newest row per key, kept as a log of micro-batch updates plus periodic
+    snapshots.
+
+    ``write(batch, batch_id)`` stores the batch's newest row per key in its
+    own ``batch_id`` partition (a replay overwrites it).  Every
+    ``compact_every`` batches a snapshot ``base/v=<batch_id>`` folds the log so
+    far, and a manifest records it; readers take the latest snapshot plus the
+    batches after it, so reading stays proportional to the table, not to the
+    history.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, key: Sequence[str], version: str, compact_every: int = 20):
+        self.spark, self.store, self.key, self.version, self.compact_every = spark, store, list(key), version, compact_every
+
+    def _latest_snapshot(self) -> int | None:
+        manifest = read_if_exists(self.spark, f"{self.store}/manifest")
+        if manifest is None:
+            return None
+        row = manifest.agg(F.max("version")).first()
+        return None if row[0] is None else int(row[0])
+
+    def _rows(self, upto: int | None = None) -> DataFrame | None:
+        snap = self._latest_snapshot()
+        log = read_if_exists(self.spark, f"{self.store}/updates")
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.parquet(f"{self.store}/base/v={snap}"))
+        if log is not None:
+            newer = log.where(F.col("batch_id") > F.lit(-1 if snap is None else snap))
+            if upto is not None:
+                newer = newer.where(F.col("batch_id") <= F.lit(upto))
+            parts.append(newer.drop("batch_id"))
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def current(self) -> DataFrame | None:
+        rows = self._rows()
+        return None if rows is None else newest_per_key(rows, self.key, self.version)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        newest_per_key(batch, self.key, self.version).write.mode("overwrite").parquet(batch_partition(f"{self.store}/updates", batch_id))
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            folded = newest_per_key(self._rows(upto=batch_id), self.key, self.version)
+            folded.write.mode("overwrite").parquet(f"{self.store}/base/v={batch_id}")
+            self.spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(f"{self.store}/manifest")
+
+
 def run_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

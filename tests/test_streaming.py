@@ -62,10 +62,11 @@ def test_stream_merge_survives_restart(spark, odd):
     store = tempfile.mkdtemp(prefix="merge-")
     areas, products, elements = (load_table(spark, odd, t) for t in ("areas", "products", "elements"))
     _write_parts(odd, "production_facts", 6, 5, src, pick={0, 1, 2})
-    J.merge_facts_stream(J.file_stream(spark, src, "production_facts", schema=schema), areas, products, elements, store)
+    J.merge_facts_stream(J.file_stream(spark, src, "production_facts", schema=schema), areas, products, elements, store, 2)
     _write_parts(odd, "production_facts", 6, 5, src, pick={3, 4, 5})
-    J.merge_facts_stream(J.file_stream(spark, src, "production_facts", schema=schema), areas, products, elements, store)
-    J.merge_facts_stream(J.file_stream(spark, src, "production_facts", schema=schema), areas, products, elements, store)
+    J.merge_facts_stream(J.file_stream(spark, src, "production_facts", schema=schema), areas, products, elements, store, 2)
+    J.merge_facts_stream(J.file_stream(spark, src, "production_facts", schema=schema), areas, products, elements, store, 2)
+    assert spark.read.parquet(f"{store}/manifest").count() >= 2
     want = PR.production_facts_load(spark, odd).drop("versions")
     got = J.current_from_log(spark, store).select(*want.columns)
     assert _rows(got) == _rows(want)
@@ -79,8 +80,8 @@ def test_price_stream_matches_batch_paths(spark, odd):
     schema = load_table(spark, odd, "daily_returns").schema
     store = tempfile.mkdtemp(prefix="prices-")
     starts = load_table(spark, odd, "series_starts")
-    J.latest_prices_stream(J.file_stream(spark, src, "daily_returns", schema=schema), starts, store)
-    J.latest_prices_stream(J.file_stream(spark, src, "daily_returns", schema=schema), starts, store)
+    J.latest_prices_stream(J.file_stream(spark, src, "daily_returns", schema=schema), starts, store, 2)
+    J.latest_prices_stream(J.file_stream(spark, src, "daily_returns", schema=schema), starts, store, 2)
     got = {(r["series_id"], r["scenario"]): r for r in J.latest_from_log(spark, store).collect()}
     paths = P.price_paths(spark, odd)
     last = paths.groupBy("series_id", "scenario").agg(F.max("step").alias("step"))
