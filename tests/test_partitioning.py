@@ -45,3 +45,12 @@ def test_location_and_normality_with_small_blocks(spark, odd, monkeypatch):
     for a, b in zip(base_norm, sorted(H.home_price_normality(spark, odd).collect())):
         assert a["ad_a2"] == pytest.approx(b["ad_a2"], rel=1e-9)
     assert base_qq == sorted(H.home_price_normal_qq(spark, odd).collect())
+
+
+def test_knn_without_broadcast(spark, odd, monkeypatch):
+    """The cell-keyed shuffle join used for large training tables gives the
+    same votes as the broadcast path."""
+    from tabstat.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "BROADCAST_TRAIN_ROWS", 0)
+    assert_matches_sql(M.motor_yoke_knn(spark, odd), M.MOTOR_YOKE_KNN_SQL, odd)
