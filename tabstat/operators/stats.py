@@ -34,15 +34,15 @@ def _wide_quantiles(long_df: DataFrame, group: str, pcts: Sequence[float], metho
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: n, min, interpolated quartiles (type 7), mean, max and the
     sample standard deviation (NULL when n < 2)."""
-    long = long_values(df, cols)
-    basic = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
+    with_nulls = unpivot_columns(df, cols)
+    basic = with_nulls.groupBy("column_name").agg(
+        F.count("value").alias("n"),
         F.min("value").alias("min"),
         F.avg("value").alias("mean"),
         F.max("value").alias("max"),
-        F.when(F.count(F.lit(1)) >= 2, F.stddev_samp("value")).alias("sd"),
+        F.when(F.count("value") >= 2, F.stddev_samp("value")).alias("sd"),
     )
-    quart = _wide_quantiles(long, "column_name", [25, 50, 75], "linear", ["q1", "median", "q3"])
+    quart = _wide_quantiles(with_nulls.where(F.col("value").isNotNull()), "column_name", [25, 50, 75], "linear", ["q1", "median", "q3"])
     return basic.join(quart, "column_name", "left").select("column_name", "n", "min", "q1", "median", "mean", "q3", "max", "sd")
 
 
@@ -52,8 +52,11 @@ def quantiles_linear(df: DataFrame, cols: Sequence[str], pcts: Sequence[float])
 
 
 def quantiles_averaged(df: DataFrame, cols: Sequence[str], pcts: Sequence[float]) -> DataFrame:
-    """Quantiles under the averaging definition (type 2) per column."""
-    return exact_quantiles(long_values(df, cols), ["column_name"], "value", pcts, "averaged")
+    """Quantiles under the averaging definition (type 2) per column; a
+    column without values gets NULL quantiles."""
+    q = exact_quantiles(long_values(df, cols), ["column_name"], "value", pcts, "averaged")
+    grid = df.sparkSession.createDataFrame([(c, float(p)) for c in cols for p in pcts], "column_name string, pct double")
+    return grid.join(q.drop("n"), ["column_name", "pct"], "left")
 
 
 def quantiles_approx(df: DataFrame, cols: Sequence[str], pcts: Sequence[int], relative_error: float = 0.001) -> DataFrame:
@@ -267,7 +270,7 @@ def correlate_with(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame
         F.stddev_samp("_y").alias("_sy"),
     )
     r = F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_cov") / (F.col("_sx") * F.col("_sy")))
-    out = agg.select("column_name", "n", F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"))
+    out = agg.select("column_name", "n", F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r"))
     t = F.col("r") * F.sqrt(F.try_divide((F.col("n") - 2).cast("double"), F.lit(1.0) - F.col("r") * F.col("r")))
     out = out.withColumn("p_value", F.when(F.abs(F.col("r")) >= 1, F.lit(0.0)).otherwise(t_p_value(t, F.col("n") - 2)))
     w = Window.orderBy(F.abs(F.col("r")).desc_nulls_last(), F.col("column_name"))
