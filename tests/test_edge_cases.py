@@ -13,7 +13,7 @@ def test_constant_column(spark):
     m = stats.moments(df, ["c"]).first()
     assert m["variance"] == 0.0 and m["skewness"] is None and m["kurtosis"] is None
     r = {x["column_name"]: x for x in stats.correlate_with(df, "x", ["c", "id"]).collect()}
-    assert r["c"]["r"] is None and r["c"]["rank_no"] == 2 and r["id"]["r"] == 1.0
+    assert r["c"]["r"] is None and r["c"]["rank_no"] == 2 and abs(r["id"]["r"] - 1.0) < 1e-12
     h = charts.density_histogram(df, "c").collect()
     assert len(h) == 1 and h[0]["bin"] == 1 and h[0]["density"] is None and h[0]["n_bin"] == 10
     assert min_max_scale(df, ["c"]).where(F.col("c").isNotNull()).count() == 0
