@@ -76,10 +76,11 @@ def block_boundaries(df: DataFrame, keys: Sequence[str], n_blocks: int | None =
     return picks
 
 
-def with_blocks(df: DataFrame, keys: Sequence[str], n_blocks: int | None = None) -> DataFrame:
+def with_blocks(df: DataFrame, keys: Sequence[str], n_blocks: int | None = None, bounds: list[tuple] | None = None) -> DataFrame:
     """Add ``_blk``: the index of the key range (in ascending key order, NULLs
     first) that holds the row."""
-    bounds = block_boundaries(df, keys, n_blocks)
+    if bounds is None:
+        bounds = block_boundaries(df, keys, n_blocks)
     if not bounds:
         return df.withColumn(_BLK, F.lit(0))
     key = F.struct(*[F.col(k) for k in keys])
@@ -104,7 +105,14 @@ def prefix_sums(
     partition_cols = list(partition_cols)
     order_cols = list(order_cols)
     vals = {f"_v_{k}": F.coalesce(e, F.lit(0)) for k, e in sums.items()}
-    blocked = with_blocks(df.withColumns(vals), partition_cols + order_cols, num_blocks)
+    staged = df.withColumns(vals)
+    bounds = block_boundaries(staged, partition_cols + order_cols, num_blocks)
+    if not bounds:
+        # Small input (one block): a plain running window is the whole job.
+        whole = Window.partitionBy(*partition_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+        out = staged.withColumns({k: F.sum(f"_v_{k}").over(whole).cast(staged.schema[f"_v_{k}"].dataType) for k in sums})
+        return out.drop(*vals)
+    blocked = with_blocks(staged, partition_cols + order_cols, bounds=bounds)
     inner = Window.partitionBy(*partition_cols, _BLK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = blocked.withColumns({f"_l_{k}": F.sum(f"_v_{k}").over(inner) for k in sums})
     totals = blocked.groupBy(*partition_cols, _BLK).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])

@@ -59,7 +59,7 @@ def series_outcomes(returns: DataFrame, starts: DataFrame, periods: int = 252) -
     out = out.select(*SERIES_KEY, "start_price", final.alias("final_price"), n_prices.alias("n_prices"))
     yld = F.when(
         F.col("n_prices") > 1,
-        round_half_even(F.ln(F.col("final_price") / F.col("start_price")) * F.lit(float(periods)) / (F.col("n_prices") - 1), 4),
+        round_half_even(F.ln(F.try_divide(F.col("final_price"), F.col("start_price"))) * F.lit(float(periods)) / (F.col("n_prices") - 1), 4),
     )
     return out.withColumn("annual_yield", yld)
 
@@ -72,7 +72,7 @@ def annualized_yield(prices: DataFrame, periods: int = 252) -> DataFrame:
     )
     return g.select(
         *SERIES_KEY,
-        F.when(F.col("n") > 1, round_half_even(F.ln(F.col("_last") / F.col("_first")) * F.lit(float(periods)) / (F.col("n") - 1), 4)).alias(
+        F.when(F.col("n") > 1, round_half_even(F.ln(F.try_divide(F.col("_last"), F.col("_first"))) * F.lit(float(periods)) / (F.col("n") - 1), 4)).alias(
             "annual_yield"
         ),
     )

@@ -180,7 +180,7 @@ def normality_tests(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     long = long_values(df, cols)
     params = long.groupBy("column_name").agg(F.avg("value").alias("m"), F.stddev_samp("value").alias("s"))
     counted = value_counts(long, ["column_name"], "value").join(F.broadcast(params), "column_name")
-    wz = (F.col("value") - F.col("m")) / F.col("s")
+    wz = F.try_divide(F.col("value") - F.col("m"), F.col("s"))
     rows = counted.withColumns({"_lz": normal_log_cdf(wz), "_lq": normal_log_upper_tail_signed(wz)})
     z = F.exp("_lz")
     a, b, w = F.col("first_rank").cast("double"), F.col("last_rank").cast("double"), F.col("w").cast("double")
