@@ -54,3 +54,26 @@ def test_knn_without_broadcast(spark, odd, monkeypatch):
 
     monkeypatch.setattr(neighbors, "BROADCAST_TRAIN_ROWS", 0)
     assert_matches_sql(M.motor_yoke_knn(spark, odd), M.MOTOR_YOKE_KNN_SQL, odd)
+
+
+def test_knn_with_repeated_training_rows(spark):
+    """Heavily repeated training points vote with their full weight, and
+    ties at the k-th distance all vote (brute force over all pairs)."""
+    import numpy as np
+
+    from tabstat.operators.neighbors import knn_classify
+
+    rng = np.random.default_rng(11)
+    train = [(i, "Negative" if rng.random() < 0.5 else "Positive", float(rng.integers(0, 6)) / 5, float(rng.integers(0, 6)) / 5) for i in range(400)]
+    train += [(1000 + i, "Positive", 0.4, 0.6) for i in range(150)]
+    test = [(5000 + i, "Negative", float(rng.integers(0, 11)) / 10, float(rng.integers(0, 11)) / 10) for i in range(60)]
+    cols = "id long, lab string, a double, b double"
+    got = {r["id"]: r["predicted"] for r in knn_classify(spark.createDataFrame(train, cols), spark.createDataFrame(test, cols), ["a", "b"], "lab", "id", 23).collect()}
+    X = np.array([(a, b) for _, _, a, b in train])
+    labels = np.array([lab for _, lab, _, _ in train])
+    for qid, _, a, b in test:
+        d = ((X[:, 0] - a) ** 2 + (X[:, 1] - b) ** 2)
+        dk = np.sort(d)[22]
+        votes = labels[d <= dk]
+        neg, pos = (votes == "Negative").sum(), (votes == "Positive").sum()
+        assert got[qid] == ("Negative" if neg >= pos else "Positive")
