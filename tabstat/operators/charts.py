@@ -197,7 +197,6 @@ __all__ = [
     "equal_bin",
     "histogram",
     "kernel_density",
-    "long_values",
     "scatter_grid",
     "silverman_bandwidth",
     "trend_line",

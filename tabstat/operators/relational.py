@@ -70,8 +70,9 @@ def current_facts(
     ``version_col``.  Rows equal in key and version are copies, so repeated
     deliveries count once.  A NULL value in the current row stays NULL.
 
-    One hash aggregate with map-side partial aggregation (``max`` over a
-    struct led by the version), not a sort-based window.  ``cluster_by``
+    One aggregation with map-side partial aggregation, not a sort-based
+    window: ``max_by`` per column when the payload is fixed width (a hash
+    aggregate), else ``max`` over a struct led by the version.  ``cluster_by``
     pre-partitions on a subset of the key, so that a following aggregation on
     that subset (a pivot per area, item and year) reuses the same shuffle.
     """
