@@ -55,6 +55,10 @@ def append_by_day(rows: DataFrame, target: str, ledger: str, time_col: str = "lo
         ok = target_schema is None or same_columns(rows.schema, target_schema)
         if ok:
             batch = rows.withColumn("load_date", day).where(F.col("load_date").isin(pending))
+            # Range-partitioning on the day keeps each task on a contiguous run
+            # of days: few files per day, and a large day spans several tasks.
+            n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+            batch = batch.repartitionByRange(n_tasks, "load_date", time_col)
             (
                 batch.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
