@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -18,14 +17,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     The folder named by ``spark.checkpoint.dir`` is used as is.  Only when the
-    session has none (a local test session) is a fresh private folder made and
-    registered, so that ``checkpoint()`` and written tables have a home.
+    session has none is a folder beside the warehouse's tables registered: every
+    executor can reach the warehouse, unlike a machine's temporary folder.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tabstat-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
