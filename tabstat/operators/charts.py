@@ -136,7 +136,7 @@ def box_stats(long_df: DataFrame, group_cols: Sequence[str], method: str = "line
     wide = wide.withColumns(
         {"_lf": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")), "_uf": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))}
     )
-    joined = vals.join(F.broadcast(wide), group_cols)
+    joined = vals.join(wide, group_cols)
     v = F.col("value")
     return joined.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),

@@ -7,6 +7,7 @@ Splits are decided by hashing a seed with the row key, never by
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -33,7 +34,7 @@ def split_random(df: DataFrame, key: str, train_fraction: float = 0.8, seed: int
 def split_ordered(df: DataFrame, key: str, fraction: float) -> DataFrame:
     """The first ``floor(fraction * n)`` rows in key order train, the rest test."""
     n = df.count()
-    cut = int(fraction * n)
+    cut = int(Decimal(str(fraction)) * n)
     ranked = row_ranks(df, [], [key])
     return ranked.withColumn("part", F.when(F.col("rank_no") <= cut, "train").otherwise("test")).drop("rank_no")
 
@@ -44,7 +45,7 @@ def split_exact(df: DataFrame, key: str, fraction: float = 0.7, seed: int = 1, t
     random permutation) and the first ones train.  Identical repeated rows
     are interchangeable, so which copy trains never changes the result."""
     n = df.count()
-    cut = int(fraction * n)
+    cut = int(Decimal(str(fraction)) * n)
     keyed = df.withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col(key)))
     ranked = row_ranks(keyed, [], ["_h", key, *tie_cols])
     return ranked.withColumn("part", F.when(F.col("rank_no") <= cut, "train").otherwise("test")).drop("rank_no", "_h")

@@ -6,17 +6,13 @@ here may be very large or very uneven (one zipcode, one scenario or one
 column may hold a third of all rows), so running sums are built in balanced
 blocks instead:
 
-1. A small sample of the sort keys (about 20 per block) gives block
-   boundaries; each row's block is a binary search over the boundaries, an
-   ordinary expression of its own key.  Blocks are contiguous key ranges of
-   similar size, so a hot group simply spans many blocks.
-2. Inside each (group, block) a window computes the local running sums; no
-   window partition is larger than one block.
-3. Per-(group, block) totals form a small table (at most blocks + groups
-   rows); its running totals are the offsets added back to every row.
-
-Because a block depends only on the row's key, every consumer of the blocked
-rows agrees on it, whatever the partitioning, retries or plan shape.
+1. Rows are range-partitioned by their sort keys, and each row keeps the
+   number of its range.  The ranges are written once, so every later step
+   agrees on them; a hot group simply spans many ranges.
+2. Inside each (group, range) a window computes the local running sums; no
+   window partition is larger than one range.
+3. Per-(group, range) totals form a small table; its running totals are the
+   offsets added back to every row.
 
 Order statistics work on distinct values with their counts, so heavily
 repeated values collapse in the map-side aggregation before any shuffle.
@@ -30,70 +26,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabstat.session import stored
+
 
 _BLK = "_blk"
-SAMPLES_PER_BLOCK = 20
-ROWS_PER_BLOCK = 2_000_000
-MAX_BLOCKS = 4096
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _null_first_key(row):
-    return tuple((0, 0) if v is None else (1, v) for v in row)
-
-
-def _block_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of boundaries in ``bounds[lo:hi]`` that are below ``key``."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key > bounds[mid], _block_of(key, bounds, mid + 1, hi)).otherwise(_block_of(key, bounds, lo, mid))
-
-
-def block_boundaries(df: DataFrame, keys: Sequence[str], n_blocks: int | None = None, seed: int = 17) -> list[tuple]:
-    """Ascending key tuples that cut ``df`` into blocks of similar size, from a
-    seeded sample of about 20 keys per block.  Without ``n_blocks``, a block
-    holds about ``ROWS_PER_BLOCK`` rows (at most ``MAX_BLOCKS`` blocks), so
-    small inputs make one block and skip the sample."""
-    n = df.count()
-    if n_blocks is None:
-        n_blocks = min(MAX_BLOCKS, -(-n // ROWS_PER_BLOCK))
-    if n == 0 or n_blocks <= 1:
-        return []
-    frac = min(1.0, SAMPLES_PER_BLOCK * n_blocks / n)
-    sample = df.select(*keys).sample(False, frac, seed).collect() if frac < 1.0 else df.select(*keys).collect()
-    rows = sorted((tuple(r) for r in sample), key=_null_first_key)
-    if not rows:
-        return []
-    picks = []
-    for j in range(1, n_blocks):
-        b = rows[min(len(rows) - 1, (j * len(rows)) // n_blocks)]
-        if not picks or _null_first_key(b) > _null_first_key(picks[-1]):
-            picks.append(b)
-    return picks
-
-
-def with_blocks(df: DataFrame, keys: Sequence[str], n_blocks: int | None = None, bounds: list[tuple] | None = None) -> DataFrame:
-    """Add ``_blk``: the index of the key range (in ascending key order, NULLs
-    first) that holds the row."""
-    if bounds is None:
-        bounds = block_boundaries(df, keys, n_blocks)
-    if not bounds:
-        return df.withColumn(_BLK, F.lit(0))
-    key = F.struct(*[F.col(k) for k in keys])
-    lits = [F.struct(*[F.lit(v).cast(df.schema[k].dataType).alias(k) for k, v in zip(keys, b)]) for b in bounds]
-    return df.withColumn(_BLK, _block_of(key, lits, 0, len(lits)))
-
-
 def prefix_sums(
     df: DataFrame,
     partition_cols: Sequence[str],
     order_cols: Sequence[str],
     sums: dict[str, Column],
-    num_blocks: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums ``sums`` (name -> expression, NULL counted as
     0) in ascending order of ``order_cols`` (NULLs first) within each
@@ -106,13 +53,7 @@ def prefix_sums(
     order_cols = list(order_cols)
     vals = {f"_v_{k}": F.coalesce(e, F.lit(0)) for k, e in sums.items()}
     staged = df.withColumns(vals)
-    bounds = block_boundaries(staged, partition_cols + order_cols, num_blocks)
-    if not bounds:
-        # Small input (one block): a plain running window is the whole job.
-        whole = Window.partitionBy(*partition_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-        out = staged.withColumns({k: F.sum(f"_v_{k}").over(whole).cast(staged.schema[f"_v_{k}"].dataType) for k in sums})
-        return out.drop(*vals)
-    blocked = with_blocks(staged, partition_cols + order_cols, bounds=bounds)
+    blocked = stored(staged.repartitionByRange(*partition_cols, *order_cols).withColumn(_BLK, F.spark_partition_id()))
     inner = Window.partitionBy(*partition_cols, _BLK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = blocked.withColumns({f"_l_{k}": F.sum(f"_v_{k}").over(inner) for k in sums})
     totals = blocked.groupBy(*partition_cols, _BLK).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
@@ -150,7 +91,7 @@ def value_counts(long_df: DataFrame, group_cols: Sequence[str], value_col: str)
     cum = prefix_sums(counts, group_cols, ["_x"], {"last_rank": F.col("w")})
     sizes = counts.groupBy(*[F.col(c).alias(f"_s_{c}") for c in group_cols]).agg(F.sum("w").alias("n"))
     cond = reduce(lambda a, b: a & b, [cum[c].eqNullSafe(sizes[f"_s_{c}"]) for c in group_cols], F.lit(True))
-    out = cum.join(F.broadcast(sizes), cond, "inner").drop(*[f"_s_{c}" for c in group_cols])
+    out = cum.join(sizes, cond, "inner").drop(*[f"_s_{c}" for c in group_cols])
     return out.select(*group_cols, F.col("_x").alias(value_col), "w", (F.col("last_rank") - F.col("w") + 1).alias("first_rank"), "last_rank", "n")
 
 
@@ -163,7 +104,7 @@ def values_at_ranks(counted: DataFrame, wanted: DataFrame, group_cols: Sequence[
     group_cols = list(group_cols)
     arr = wanted.groupBy(*[F.col(c).alias(f"_w_{c}") for c in group_cols]).agg(F.collect_set("want_rank").alias("_ranks"))
     cond = reduce(lambda a, b: a & b, [counted[c].eqNullSafe(arr[f"_w_{c}"]) for c in group_cols], F.lit(True))
-    j = counted.join(F.broadcast(arr), cond, "inner")
+    j = counted.join(arr, cond, "inner")
     hit = F.filter("_ranks", lambda r: (r >= F.col("first_rank")) & (r <= F.col("last_rank")))
     return j.select(*group_cols, F.explode(hit).alias("want_rank"), F.col(value_col).alias("value"))
 

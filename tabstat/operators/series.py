@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabstat.functions.scalars import round_half_even
-from tabstat.operators.ordering import prefix_sums, top_k_per_group
+from tabstat.operators.ordering import top_k_per_group
 
 SERIES_KEY = ("series_id", "scenario")
 
@@ -33,10 +33,11 @@ def unique_starts(starts: DataFrame) -> DataFrame:
 def compound_prices(returns: DataFrame, starts: DataFrame) -> DataFrame:
     """``price[t] = round(start * exp(sum of log returns up to t), 2)`` (halves
     to even), plus a step-0 row holding the start price.  Rounded prices
-    never feed the next step.  Running sums use balanced blocks, so a very
-    long series never lands whole in one task."""
+    never feed the next step.  One window per series: a path has a few hundred
+    steps, so millions of series spread evenly."""
     clean = clean_returns(returns)
-    run = prefix_sums(clean, list(SERIES_KEY), ["step"], {"_cum": F.col("log_return")})
+    path = Window.partitionBy(*SERIES_KEY).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    run = clean.withColumn("_cum", F.sum("log_return").over(path))
     st = unique_starts(starts)
     steps = run.join(st, list(SERIES_KEY)).select(
         *SERIES_KEY, "step", round_half_even(F.col("start_price") * F.exp("_cum"), 2).alias("price")

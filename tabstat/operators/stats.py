@@ -24,6 +24,13 @@ def long_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) ->
     return unpivot_columns(df, cols, keep).where(F.col("value").isNotNull())
 
 
+def every_column(stats: DataFrame, cols: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
+    """``stats`` with a row for each of ``cols``: one without values has
+    ``counts`` 0 and everything else NULL."""
+    names = stats.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(stats, "column_name", "left").fillna(0, list(counts)) if counts else names.join(stats, "column_name", "left")
+
+
 def _wide_quantiles(long_df: DataFrame, group: str, pcts: Sequence[float], method: str, names: Sequence[str]) -> DataFrame:
     q = exact_quantiles(long_df, [group], "value", pcts, method)
     return q.groupBy(group).pivot("pct", [float(p) for p in pcts]).agg(F.first("value")).select(
@@ -66,10 +73,8 @@ def quantiles_approx(df: DataFrame, cols: Sequence[str], pcts: Sequence[int], re
     acc = int(round(1.0 / relative_error))
     arr = F.percentile_approx("value", [p / 100.0 for p in pcts], acc)
     q = long.groupBy("column_name").agg(arr.alias("_q"))
-    return q.select(
-        "column_name",
-        F.posexplode("_q").alias("_i", "value"),
-    ).select("column_name", (F.element_at(F.array(*[F.lit(int(p)) for p in pcts]), F.col("_i") + 1)).alias("pct"), "value")
+    pct = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(int(p)).alias("pct")) for i, p in enumerate(pcts)])).alias("p")
+    return every_column(q, cols).select("column_name", "_q", pct).select("column_name", "p.pct", F.get("_q", F.col("p.i")).alias("value"))
 
 
 def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -110,7 +115,7 @@ def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         sd.alias("std_dev"),
         F.try_divide(sd, F.sqrt(n)).alias("std_error"),
         "uss",
-        (var * (n - 1)).alias("css"),
+        F.when(F.col("n") == 1, 0.0).otherwise(var * (n - 1)).alias("css"),
         F.try_divide(F.lit(100.0) * sd, F.col("mean")).alias("cv"),
         (F.col("_max") - F.col("_min")).alias("value_range"),
         g1.alias("skewness"),
@@ -159,9 +164,10 @@ def location_tests(df: DataFrame, cols: Sequence[str], mu0: float = 0.0) -> Data
         ((F.col("_pos") - F.col("_neg")) / 2.0).alias("sign_m"),
         (F.coalesce(F.col("_wplus"), F.lit(0.0)) - m * (m + 1) / 4.0).alias("signed_rank_s"),
     )
-    return out.withColumn("p_t", t_p_value(F.col("t_stat"), F.col("df"))).select(
+    tested = out.withColumn("p_t", t_p_value(F.col("t_stat"), F.col("df"))).select(
         "column_name", "t_stat", "df", "p_t", "sign_m", "signed_rank_s"
     )
+    return every_column(tested, cols)
 
 
 def normality_tests(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -198,13 +204,14 @@ def normality_tests(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
     ok = (F.col("n") >= 2) & (F.col("s") > 0)
     nn = F.col("n").cast("double")
-    return agg.select(
+    tested = agg.select(
         "column_name",
         F.col("n").cast("bigint").alias("n"),
         F.when(ok, F.col("_dmax")).alias("ks_d"),
         F.when(ok, F.lit(1.0) / (12 * nn) + F.col("_wsum")).alias("cvm_w2"),
         F.when(ok, -nn - F.col("_asum") / nn).alias("ad_a2"),
     )
+    return every_column(tested, cols, ["n"])
 
 
 def normal_log_upper_tail_signed(x: Column) -> Column:
@@ -271,6 +278,7 @@ def correlate_with(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame
     )
     r = F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_cov") / (F.col("_sx") * F.col("_sy")))
     out = agg.select("column_name", "n", F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r"))
+    out = every_column(out, cols, ["n"])
     t = F.col("r") * F.sqrt(F.try_divide((F.col("n") - 2).cast("double"), F.lit(1.0) - F.col("r") * F.col("r")))
     out = out.withColumn("p_value", F.when(F.abs(F.col("r")) >= 1, F.lit(0.0)).otherwise(t_p_value(t, F.col("n") - 2)))
     w = Window.orderBy(F.abs(F.col("r")).desc_nulls_last(), F.col("column_name"))

@@ -18,6 +18,7 @@ from tabstat.operators.linear import coefficient_table, compare_fits, fit_summar
 from tabstat.operators.ordering import running_mean
 from tabstat.operators.stats import (
     correlate_with,
+    every_column,
     extreme_values,
     location_tests,
     long_values,
@@ -162,9 +163,10 @@ def home_price_normal_qq(spark: SparkSession, folder: str) -> DataFrame:
 def home_price_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Averaging quartiles, mean, whisker ends and outlier counts of the prices."""
     long = long_values(listings(spark, folder), PRICE_COLUMNS)
-    return box_stats(long, ["column_name"], "averaged").select(
+    boxes = box_stats(long, ["column_name"], "averaged").select(
         "column_name", "q1", "median", "q3", "mean", "lower_whisker", "upper_whisker", "n_outliers_low", "n_outliers_high"
     )
+    return every_column(boxes, PRICE_COLUMNS, ["n_outliers_low", "n_outliers_high"])
 
 
 def _numeric_listings(clean: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ folder and shared by the jobs that report on them.
 from __future__ import annotations
 
 import math
+import uuid
 from functools import reduce
 
 import numpy as np
@@ -51,6 +52,7 @@ from tabstat.operators.trees import (
     value_expr,
     variables_used,
 )
+from tabstat.session import checkpoint_root
 from tabstat.sources.tables import load_table
 
 PREDICTORS = ("age", "sex", "bmi", "children", "smoker", "region")
@@ -294,10 +296,19 @@ def insurance_forest_regress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insurance_forest_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalised impurity importance of each predictor in the forest, ranked."""
-    imp = _forest(spark, folder).featureImportances.toArray()
-    df = spark.createDataFrame([(p, float(imp[i])) for i, p in enumerate(PREDICTORS)], "predictor string, importance double")
-    return df.withColumn("rank_no", F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("predictor"))).cast("int"))
+    """Each predictor's share of the squared error that all splits of all
+    trees remove, ranked.
+
+    MLlib's own importances weigh every tree alike; these add up the decrease
+    itself: a split's gain per row times the rows it divides."""
+    path = f"{checkpoint_root(spark)}/tabstat/steps/{uuid.uuid4().hex}"
+    _forest(spark, folder).save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("nodeData.*").where("leftChild >= 0")
+    removed = nodes.groupBy(F.col("split.featureIndex").alias("i")).agg(F.sum(F.col("gain") * F.col("impurityStats")[0]).alias("removed"))
+    names = spark.createDataFrame(list(enumerate(PREDICTORS)), "i int, predictor string").join(removed, "i", "left").fillna(0.0, ["removed"])
+    share = F.try_divide(F.col("removed"), F.sum("removed").over(Window.partitionBy()))
+    ranked = names.select("predictor", F.coalesce(share, F.lit(0.0)).alias("importance"))
+    return ranked.withColumn("rank_no", F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("predictor"))).cast("int"))
 
 
 def permuted(test: DataFrame, column: str, seed: int) -> DataFrame:
@@ -387,16 +398,18 @@ def insurance_gap_statistic(spark: SparkSession, folder: str, references: int =
     observed one; standard errors ``sd * sqrt(1 + 1/B)`` and the smallest k
     with ``gap(k) >= gap(k+1) - se(k+1)``."""
     points = cluster_points(spark, folder)
-    observed = {k: math.log(w) for k, w, _ in _curve(spark, folder)}
+    # Observed and reference tables get the same single start, so neither is favoured.
+    observed = {1: math.log(total_wss(points, CLUSTER_COLUMNS))} | {k: math.log(kmeans_best(points, k, [SEED]).summary.trainingCost) for k in range(2, 11)}
     rng = points.agg(*[F.min(c).alias(f"lo_{c}") for c in CLUSTER_COLUMNS], *[F.max(c).alias(f"hi_{c}") for c in CLUSTER_COLUMNS]).first()
     ranges = {c: (float(rng[f"lo_{c}"]), float(rng[f"hi_{c}"])) for c in CLUSTER_COLUMNS}
-    base = points.select("policy_id").withColumn("_row", F.monotonically_increasing_id())
+    copies = Window.partitionBy("policy_id").orderBy("charges")
+    base = points.select("policy_id", F.row_number().over(copies).alias("_row"))
     ref_logs = {k: [] for k in observed}
     for b in range(1, references + 1):
         ref = assemble(uniform_reference(base, CLUSTER_COLUMNS, ranges, b, ["policy_id"]), CLUSTER_COLUMNS).cache()
         ref_logs[1].append(math.log(total_wss(ref, CLUSTER_COLUMNS)))
         for k in range(2, 11):
-            ref_logs[k].append(math.log(kmeans_best(ref, k, [b]).summary.trainingCost))
+            ref_logs[k].append(math.log(kmeans_best(ref, k, [SEED]).summary.trainingCost))
         ref.unpersist()
     rows = []
     for k in sorted(observed):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstat.operators.aggregates import group_mean_decimal, pivot_sum
-from tabstat.operators.ordering import top_k
+from tabstat.operators.ordering import top_k, top_k_per_group
 from tabstat.operators.relational import (
     check_codes,
     current_facts,
@@ -21,7 +21,7 @@ from tabstat.operators.relational import (
     star_enrich,
 )
 from tabstat.session import work_dir
-from tabstat.sources.catalog import column_profile, table_row_counts, table_samples
+from tabstat.sources.catalog import column_profile, table_cells, table_row_counts, table_samples
 from tabstat.sources.files import save_table
 from tabstat.sources.tables import ALL_TABLES, PRODUCTION_TABLES, load_table, load_tables
 
@@ -47,9 +47,9 @@ def production_catalog_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def production_catalog_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """Side output of the profile: up to ``n`` rows of each table, in
-    ascending order of its first column, as JSON text."""
-    return table_samples(load_tables(spark, folder, PRODUCTION_TABLES), n)
+    """The first ``n`` rows of every table of the production star, one row per
+    cell, in ascending order of the tables' columns."""
+    return table_cells(load_tables(spark, folder, PRODUCTION_TABLES), n)
 
 
 def table_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,21 +158,22 @@ AREA_ITEM_FUNCTION_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION select_area_and_item(area_name STRING, item_name STRING)
 RETURNS TABLE (area STRING, item STRING, item_code BIGINT, year INT, element STRING, value DECIMAL(18,2), unit STRING)
 RETURN
-  SELECT a.area, p.item, f.item_code, f.year, e.element, f.value, f.unit
-  FROM tabstat_current_facts f
+  SELECT a.area, p.item, f.item_code, f.year, e.element, max_by(f.value, f.loaded_at), max_by(f.unit, f.loaded_at)
+  FROM tabstat_facts f
   JOIN tabstat_areas a ON a.area_code = f.area_code
   JOIN tabstat_products p ON p.item_code = f.item_code
   JOIN tabstat_elements e ON e.element_code = f.element_code
   WHERE lower(rtrim(a.area)) = lower(rtrim(area_name))
     AND lower(rtrim(p.item)) = lower(rtrim(item_name))
+  GROUP BY f.area_code, f.item_code, f.element_code, f.year, a.area, p.item, e.element
 """
 
 
 def register_area_item_function(spark: SparkSession, facts: DataFrame, areas: DataFrame, products: DataFrame, elements: DataFrame) -> None:
-    """Register ``select_area_and_item(area, item)`` as a SQL table function
-    over the current facts.  SQL functions are inlined during analysis, so
-    the name filters still reach the fact scan."""
-    current_facts(facts).createOrReplaceTempView("tabstat_current_facts")
+    """Register ``select_area_and_item(area, item)`` as a SQL table function.
+    Facts are joined to the matching codes first; only what is left is
+    reduced to its latest revision."""
+    facts.createOrReplaceTempView("tabstat_facts")
     areas.createOrReplaceTempView("tabstat_areas")
     products.createOrReplaceTempView("tabstat_products")
     elements.createOrReplaceTempView("tabstat_elements")
@@ -206,12 +207,16 @@ def production_yearly_pivot(spark: SparkSession, folder: str, area: str = DEFAUL
 # --- rankings and averages --------------------------------------------------
 
 
-def _default_yield_codes(facts: DataFrame, elements: DataFrame) -> tuple[int, int]:
-    """World's item with the most Yield facts (ties to the smallest code)."""
+def _yield_codes(facts: DataFrame, elements: DataFrame, area_code: int | None, item_code: int | None) -> tuple[int, int]:
+    """The codes given; World for a missing area, and for a missing item the
+    area's one with the most Yield facts (ties to the smallest code)."""
+    area_code = 9001 if area_code is None else area_code
+    if item_code is not None:
+        return area_code, item_code
     yield_codes = F.broadcast(elements.where(F.col("element") == "Yield").select("element_code"))
-    world = facts.where(F.col("area_code") == 9001).join(yield_codes, "element_code", "left_semi")
-    row = world.groupBy("item_code").count().orderBy(F.desc("count"), "item_code").first()
-    return 9001, (row[0] if row else -1)
+    rows = facts.where(F.col("area_code") == area_code).join(yield_codes, "element_code", "left_semi")
+    row = rows.groupBy("item_code").count().orderBy(F.desc("count"), "item_code").first()
+    return area_code, (row[0] if row else -1)
 
 
 def yield_years(facts: DataFrame, elements: DataFrame, area_code: int, item_code: int) -> DataFrame:
@@ -226,8 +231,7 @@ def production_top_yield_years(spark: SparkSession, folder: str, area_code: int
     to the earlier year."""
     facts = load_table(spark, folder, "production_facts")
     elements = load_table(spark, folder, "elements")
-    if area_code is None or item_code is None:
-        area_code, item_code = _default_yield_codes(facts, elements)
+    area_code, item_code = _yield_codes(facts, elements, area_code, item_code)
     rows = yield_years(facts, elements, area_code, item_code)
     top = top_k(rows, [F.col("value").desc_nulls_last(), F.col("year").asc()], k)
     return top.select("rank_no", "year", "value", "unit")
@@ -238,13 +242,25 @@ def production_bottom_yield_years(spark: SparkSession, folder: str, area_code: i
     NULL values come first; ties go to the earlier year."""
     facts = load_table(spark, folder, "production_facts")
     elements = load_table(spark, folder, "elements")
-    if area_code is None or item_code is None:
-        area_code, item_code = _default_yield_codes(facts, elements)
+    area_code, item_code = _yield_codes(facts, elements, area_code, item_code)
     rows = yield_years(facts, elements, area_code, item_code)
     top = top_k(rows, [F.col("value").asc_nulls_first(), F.col("year").asc()], k)
     return top.select("rank_no", "year", "value", "unit")
 
 
+def production_lowest_harvest_years(spark: SparkSession, folder: str, area_code: int | None = None, item_code: int | None = None, k: int = 5) -> DataFrame:
+    """For each area and item, the k years with the lowest Area harvested.  A
+    code given narrows the report to it.  A missing value sorts lowest; ties go
+    to the earlier year, then to the lower element code."""
+    facts, areas, products, elements = _star(spark, folder)
+    for name, code in (("area_code", area_code), ("item_code", item_code)):
+        facts = facts if code is None else facts.where(F.col(name) == code)
+    harvested = F.broadcast(elements.where(F.col("element") == "Area harvested").select("element_code"))
+    current = current_facts(facts.join(harvested, "element_code", "left_semi"))
+    lowest = top_k_per_group(current, ["area_code", "item_code"], [F.col("value").asc_nulls_first(), "year", "element_code"], k)
+    return star_enrich(lowest, areas, products, elements).select("area_code", "area", "item_code", "item", "rank_no", "year", "value", "unit")
+
+
 def production_average_by_item(spark: SparkSession, folder: str) -> DataFrame:
     """Mean current value per area, item, element and unit over the whole
     star, as a two-place decimal, with labels (NULL for unknown codes)."""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Bumped whenever the layout of stored job tables changes, so that a new
 # layout never resumes from progress recorded under an older one.
-STORE_LAYOUT = "2"
+STORE_LAYOUT = "3"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,3 +44,16 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
+
+    Later steps then reuse the rows instead of computing them again, and lost
+    executors cost no more than the tasks they ran.  Every call writes a folder
+    of its own; results read it lazily, so it stays until the shared folder is
+    cleaned."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tabstat/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

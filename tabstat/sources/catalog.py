@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -53,6 +53,19 @@ def table_samples(tables: dict[str, DataFrame], n: int = 10) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).drop("_first")
 
 
+def table_cells(tables: dict[str, DataFrame], n: int = 10) -> DataFrame:
+    """The first ``n`` rows of each table in ascending order of its columns,
+    one row per cell: ``(table_name, position, column_name, value)``.  Cells are
+    text; NULL cells have a NULL value."""
+    parts = []
+    for name, df in tables.items():
+        order = [F.col(c).asc_nulls_first() for c in df.columns]
+        top = df.orderBy(*order).limit(n).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]))
+        parts.append(top.select("position", cells.alias("cell")).select(F.lit(name.lower()).alias("table_name"), "position", "cell.column_name", "cell.value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _role(dt) -> str:
     if isinstance(dt, (IntegralType, DoubleType, FloatType, DecimalType)):
         return "numeric"

@@ -15,22 +15,24 @@ from pyspark.sql import functions as F
 
 from tabstat.functions.scalars import round_half_even
 from tabstat.operators.relational import NATURAL_KEY, check_codes
+from tabstat.operators.series import clean_returns
 from tabstat.session import work_dir
 from tabstat.sources.tables import load_table
 from tabstat.streaming.loads import UpdateLog, append_by_day, batch_partition, run_stream
 
 SERIES_KEY = ("series_id", "scenario")
+FILES_PER_BATCH = 1000
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1, schema=None) -> DataFrame:
-    """A table's Parquet files (``<table>*.parquet``) under ``folder`` as a
-    stream; the schema is read from ``<table>.parquet`` unless given."""
+def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH, schema=None) -> DataFrame:
+    """A table's Parquet files as a stream: those named ``<table>*.parquet`` in
+    ``folder`` and all part files of folders so named.  The schema is read from
+    ``<table>.parquet`` unless given."""
     schema = schema or load_table(spark, folder, table).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{table}*.parquet")
     )
 
 
@@ -105,26 +107,28 @@ def prices_log(spark: SparkSession, store: str, compact_every: int = 20) -> Upda
 
 def latest_prices_stream(stream: DataFrame, starts: DataFrame, store: str, compact_every: int = 20) -> None:
     """Keep, per series, the distinct steps received, the last step and the
-    compounded price at it.  Repeated returns are dropped by the streaming
-    de-duplication state; each micro-batch logs the updated series."""
-    dedup = stream.dropDuplicates(["series_id", "scenario", "step"])
-    agg = dedup.groupBy(*SERIES_KEY).agg(
-        F.count(F.lit(1)).cast("int").alias("steps_received"),
-        F.max("step").cast("int").alias("last_step"),
-        F.sum(F.coalesce(F.col("log_return"), F.lit(0.0))).alias("log_sum"),
-    )
+    compounded price at it.
+
+    Received returns are stored per micro-batch, and the series a batch touches
+    are computed anew from them.  Repeats therefore count once however late
+    they come, and the query itself keeps no state."""
     st = starts.groupBy(*SERIES_KEY).agg(F.first("start_price").alias("start_price"))
+    returns = f"{store}/returns"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        priced = batch.join(st, list(SERIES_KEY), "left").select(
-            *SERIES_KEY,
-            "steps_received",
-            "last_step",
-            round_half_even(F.col("start_price") * F.exp("log_sum"), 2).alias("price"),
+        spark = batch.sparkSession
+        own = batch_partition(returns, batch_id)
+        batch.select(*SERIES_KEY, "step", "log_return").distinct().write.mode("overwrite").parquet(own)
+        touched = spark.read.parquet(own).select(*SERIES_KEY).distinct()
+        received = clean_returns(spark.read.parquet(returns).join(touched, list(SERIES_KEY), "left_semi"))
+        latest = received.groupBy(*SERIES_KEY).agg(
+            F.count(F.lit(1)).cast("int").alias("steps_received"), F.max("step").cast("int").alias("last_step"), F.sum("log_return").alias("log_sum")
         )
-        prices_log(batch.sparkSession, store, compact_every).write(priced, batch_id)
+        price = round_half_even(F.col("start_price") * F.exp("log_sum"), 2).alias("price")
+        priced = latest.join(st, list(SERIES_KEY), "left").select(*SERIES_KEY, "steps_received", "last_step", price)
+        prices_log(spark, store, compact_every).write(priced, batch_id)
 
-    run_stream(agg, handle, f"{store}/checkpoint", output_mode="update")
+    run_stream(stream, handle, f"{store}/checkpoint")
 
 
 def latest_from_log(spark: SparkSession, store: str) -> DataFrame | None:

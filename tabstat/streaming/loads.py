@@ -17,6 +17,7 @@ log, which is exactly an upsert by key whatever the arrival order, because
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -39,16 +40,16 @@ def same_columns(a: StructType, b: StructType) -> bool:
 
 def append_by_day(rows: DataFrame, target: str, ledger: str, time_col: str = "loaded_at") -> DataFrame:
     """Append each calendar day (UTC) of ``rows`` to the table at ``target``
-    once.  Days already in the ledger are skipped; a day whose batch does
-    not match the target's columns by name and type is rejected whole and
-    recorded as such.  Returns the target table (without its day column)."""
+    once.  Days that the ledger has as appended are skipped; a day whose batch does
+    not match the target's columns by name and type is rejected whole,
+    recorded as such and tried again by the next load.  Returns the target table (without its day column)."""
     spark = rows.sparkSession
     day = F.to_date(F.col(time_col)).alias("load_date")
     existing = read_if_exists(spark, target)
     done = read_if_exists(spark, ledger)
     days = rows.select(day).distinct()
     if done is not None:
-        days = days.join(done.select("load_date"), "load_date", "left_anti")
+        days = days.join(done.where("status = 'appended'").select("load_date"), "load_date", "left_anti")
     pending = sorted(r[0] for r in days.collect())
     if pending:
         target_schema = StructType([f for f in existing.schema.fields if f.name != "load_date"]) if existing is not None else None
@@ -92,8 +93,8 @@ class UpdateLog:
 
     ``write(batch, batch_id)`` stores the batch's newest row per key in its
     own ``batch_id`` partition (a replay overwrites it).  Every
-    ``compact_every`` batches a snapshot ``base/v=<batch_id>`` folds the log so
-    far, and a manifest records it; readers take the latest snapshot plus the
+    ``compact_every`` batches a snapshot in a folder of its own folds the log so
+    far, and a manifest names it once it is complete; readers take the latest snapshot plus the
     batches after it, so reading stays proportional to the table, not to the
     history.
     """
@@ -101,21 +102,21 @@ class UpdateLog:
     def __init__(self, spark: SparkSession, store: str, key: Sequence[str], version: str, compact_every: int = 20):
         self.spark, self.store, self.key, self.version, self.compact_every = spark, store, list(key), version, compact_every
 
-    def _latest_snapshot(self) -> int | None:
+    def _latest_snapshot(self) -> tuple[int, str] | None:
         manifest = read_if_exists(self.spark, f"{self.store}/manifest")
         if manifest is None:
             return None
-        row = manifest.agg(F.max("version")).first()
-        return None if row[0] is None else int(row[0])
+        latest = manifest.agg(F.max(F.struct("version", "path")).alias("s")).first()["s"]
+        return None if latest is None else (int(latest["version"]), latest["path"])
 
     def _rows(self, upto: int | None = None) -> DataFrame | None:
         snap = self._latest_snapshot()
         log = read_if_exists(self.spark, f"{self.store}/updates")
         parts = []
         if snap is not None:
-            parts.append(self.spark.read.parquet(f"{self.store}/base/v={snap}"))
+            parts.append(self.spark.read.parquet(snap[1]))
         if log is not None:
-            newer = log.where(F.col("batch_id") > F.lit(-1 if snap is None else snap))
+            newer = log.where(F.col("batch_id") > F.lit(-1 if snap is None else snap[0]))
             if upto is not None:
                 newer = newer.where(F.col("batch_id") <= F.lit(upto))
             parts.append(newer.drop("batch_id"))
@@ -131,8 +132,9 @@ class UpdateLog:
         newest_per_key(batch, self.key, self.version).write.mode("overwrite").parquet(batch_partition(f"{self.store}/updates", batch_id))
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             folded = newest_per_key(self._rows(upto=batch_id), self.key, self.version)
-            folded.write.mode("overwrite").parquet(f"{self.store}/base/v={batch_id}")
-            self.spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(f"{self.store}/manifest")
+            path = f"{self.store}/base/{uuid.uuid4().hex}"
+            folded.write.parquet(path)
+            self.spark.createDataFrame([(batch_id, path)], "version long, path string").write.mode("append").parquet(f"{self.store}/manifest")
 
 
 def run_stream(

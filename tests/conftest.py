@@ -48,3 +48,12 @@ def sf01():
 @pytest.fixture(scope="session")
 def odd():
     return scale_dir("odd")
+
+
+@pytest.fixture
+def many_ranges(spark):
+    """Keep small ranges apart, so that groups span many of them as large tables' do."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)

@@ -61,13 +61,13 @@ def test_t_and_f_tails():
     assert D.f_upper_p(np.array([3.0]), np.array([2.0]), np.array([20.0]))[0] == pytest.approx(1.3 ** -10, rel=1e-9)
 
 
-def test_prefix_sums_match_pandas_and_partitioning(spark):
+def test_prefix_sums_match_pandas_and_partitioning(spark, many_ranges):
     rng = np.random.default_rng(0)
     rows = [("hot" if rng.random() < 0.6 else rng.choice(["a", "b"]) if rng.random() < 0.9 else None, int(i), float(rng.integers(0, 9)))
             for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, k long, v double")
-    a = O.prefix_sums(df, ["g"], ["k"], {"cs": F.col("v")}, num_blocks=7).toPandas()
-    b = O.prefix_sums(df.repartition(1), ["g"], ["k"], {"cs": F.col("v")}, num_blocks=1).toPandas()
+    a = O.prefix_sums(df, ["g"], ["k"], {"cs": F.col("v")}).toPandas()
+    b = O.prefix_sums(df.repartition(1), ["g"], ["k"], {"cs": F.col("v")}).toPandas()
     ref = {}
     want = {}
     for g, k, v in sorted(rows, key=lambda r: r[1]):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from sqlcheck import assert_matches_sql
-from tabstat.operators import ordering
 from tabstat.plans import homes as H
 from tabstat.plans import motor as M
 from tabstat.plans import prices as P
@@ -23,10 +22,9 @@ CASES = [
 
 @pytest.mark.parametrize("partitions", ["1", "7"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_many_small_blocks(spark, odd, monkeypatch, partitions, job, sql):
-    """With blocks of a few hundred rows, hot groups (one zipcode holds a
-    tenth of the listings) span many blocks; the answers must not change."""
-    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 300)
+def test_many_small_ranges(spark, odd, many_ranges, partitions, job, sql):
+    """With ranges of a few hundred rows, hot groups (one zipcode holds a
+    tenth of the listings) span many ranges; the answers must not change."""
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
@@ -35,16 +33,18 @@ def test_many_small_blocks(spark, odd, monkeypatch, partitions, job, sql):
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
-def test_location_and_normality_with_small_blocks(spark, odd, monkeypatch):
+def test_location_and_normality_with_small_ranges(spark, odd):
     base_loc = sorted(H.home_price_location_tests(spark, odd).collect())
     base_norm = sorted(H.home_price_normality(spark, odd).collect())
     base_qq = sorted(H.home_price_normal_qq(spark, odd).collect())
-    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 250)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
     for a, b in zip(base_loc, sorted(H.home_price_location_tests(spark, odd).collect())):
         assert a["signed_rank_s"] == pytest.approx(b["signed_rank_s"], rel=1e-12)
     for a, b in zip(base_norm, sorted(H.home_price_normality(spark, odd).collect())):
         assert a["ad_a2"] == pytest.approx(b["ad_a2"], rel=1e-9)
     assert base_qq == sorted(H.home_price_normal_qq(spark, odd).collect())
+    spark.conf.unset(name)
 
 
 def test_knn_without_broadcast(spark, odd, monkeypatch):
