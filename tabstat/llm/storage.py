@@ -1,27 +1,13 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables of the text operators."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabstat.session import checkpoint_root
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
-
-    Later steps then reuse the rows instead of computing them again, and lost
-    executors cost no more than the tasks they ran.  Every call writes a folder
-    of its own; results read it lazily, so it stays until the shared folder is
-    cleaned."""
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/tabstat-llm/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from tabstat.session import stored
 
+__all__ = ["join_by_size", "stored"]
 
 BROADCAST_ROWS = 1_000_000
 
