@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabstat.llm.storage import join_by_size, stored
+from tabstat.llm.storage import join_by_size, stored_texts
 from tabstat.llm.words import chunks
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -112,7 +112,7 @@ def identify_languages(rows: DataFrame, languages: Sequence[str] = LANGUAGES, ac
     keys = ["declared", "suffix", "domain", "host"]
     schema = f"row_id long, {', '.join(f'{k} string' for k in keys)}, score array<double>, likely array<double>, lettered boolean"
     named = rows.select("row_id", "text", *[F.coalesce(F.lower(k), F.lit("")).alias(k) for k in keys])
-    letters = stored(named.mapInPandas(read, schema))
+    letters = stored_texts(named.mapInPandas(read, schema))
 
     # Shares of all rows, then of each key, each smoothed by the level above.
     overall = _shares(letters, [], names).select(F.transform("n", lambda x: (x + 1) / (F.aggregate("n", F.lit(0.0), lambda a, y: a + y) + len(names))).alias("all"))

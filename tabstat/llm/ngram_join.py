@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabstat.llm.components import connected_components
-from tabstat.llm.storage import join_by_size, stored
+from tabstat.llm.storage import join_by_size, stored, stored_texts
 from tabstat.llm.words import chunks, mix, word_hashes
 
 WORDS = 3
@@ -192,7 +192,7 @@ def similar_components(docs: DataFrame, words: int = WORDS, percent: int = PERCE
     From 89 percent on, every link is found; below, a link just at the
     threshold is missed with odds below one in a million."""
     texts = docs.select("doc_id", "text")
-    described = stored(texts.mapInPandas(_describe(words, percent), "doc_id long, n_shingles long, set_a long, set_b long, classes array<long>"))
+    described = stored_texts(texts.mapInPandas(_describe(words, percent), "doc_id long, n_shingles long, set_a long, set_b long, classes array<long>"))
     filled = described.where("n_shingles > 0")
     digest = ["set_a", "set_b", "n_shingles"]
     copied = stored(filled.groupBy(*digest).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))

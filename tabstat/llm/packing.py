@@ -15,6 +15,7 @@ import functools
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabstat.llm.storage import stored
+from tabstat.llm.storage import stored_texts
 
 WINDOW = 2048
 END_ID = 1
@@ -31,7 +32,7 @@ DEPTH = 4  # pieces in an enumerated combination
 DRAWS = 12  # combinations of each depth tried for every length
 STEPS = 600  # of the least-squares solver
 RANK_GROUP = 100_000  # pieces that one task ranks together
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -52,13 +53,18 @@ def byte_level_encoding(vocabulary: str) -> tiktoken.Encoding:
 
 
 class WordIds(dict):
-    """Little-endian 32-bit ids of words with their leading space, encoded once while they are kept."""
+    """Little-endian 32-bit ids of words behind a space, encoded once while they are kept."""
 
     def __init__(self, encoding: tiktoken.Encoding):
-        self.encode = functools.partial(encoding.encode, allowed_special="all")
+        self.encoding, self.special = encoding, tuple(encoding.special_tokens_set)
+
+    def encode(self, text: str) -> bytes:
+        marked = any(mark in text for mark in self.special)
+        ids = self.encoding.encode(text, allowed_special="all") if marked else self.encoding.encode_ordinary(text)
+        return array("I", ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word), "<u4").tobytes()
+        ids = self.encode(" " + word)
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(word) < 64:
@@ -68,9 +74,9 @@ class WordIds(dict):
     def of(self, text: str) -> bytes:
         """All ids of a text.  A token never spans a word's end and the space after it."""
         first, *rest = text.split(" ")
-        if "" in rest or not first or rest and first.isspace():
-            return np.array(self.encode(text), "<u4").tobytes()
-        return np.array(self.encode(first), "<u4").tobytes() + b"".join(map(self.__getitem__, map(" ".__add__, rest)))
+        if "" in rest or not first or first.isspace():
+            return self.encode(text)
+        return self.encode(first) + b"".join(map(self.__getitem__, rest))
 
 
 @functools.lru_cache(maxsize=2)
@@ -89,6 +95,7 @@ def _cut(vocabulary, window: int, end_id: int) -> Callable[[Iterator[pd.DataFram
                 n = len(ids) // 4
                 rows += [(doc_id, at, min(window, n - at), zlib.crc32(ids[4 * at : 4 * (at + window)]), n) for at in range(0, n, window)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        words.clear()  # the process goes on to other work
 
     return cut
 
@@ -199,7 +206,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, window: i
     spark = docs.sparkSession
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
-    pieces = stored(docs.select("doc_id", "text").mapInPandas(_cut(vocabulary, window, end_id), PIECES))
+    pieces = stored_texts(docs.select("doc_id", "text").mapInPandas(_cut(vocabulary, window, end_id), PIECES))
 
     counts = np.zeros(window + 1, np.int64)
     for n, count in pieces.groupBy("length").count().collect():

@@ -7,7 +7,22 @@ from pyspark.sql import functions as F
 
 from tabstat.session import stored
 
-__all__ = ["join_by_size", "stored"]
+__all__ = ["join_by_size", "stored", "stored_texts"]
+
+TEXT_ROWS = 1000  # rows that a Python task holds at once where they carry texts
+
+
+def stored_texts(df: DataFrame) -> DataFrame:
+    """:func:`stored` for a step that reads texts in Python: rows go there in
+    small batches, as texts are long and batches are held several times."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(name)
+    conf.set(name, str(min(int(before), TEXT_ROWS) if int(before) > 0 else TEXT_ROWS))
+    try:
+        return stored(df)
+    finally:
+        conf.set(name, before)
+
 
 BROADCAST_ROWS = 1_000_000
 
