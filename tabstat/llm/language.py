@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabstat.llm.storage import join_by_size, stored_texts
+from tabstat.llm.storage import join_by_size, stored, stored_texts
 from tabstat.llm.words import chunks
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -124,7 +124,9 @@ def identify_languages(rows: DataFrame, languages: Sequence[str] = LANGUAGES, ac
     domains = hosts.groupBy("domain").agg(F.array(*[F.sum(F.col("n")[i]) for i in range(len(names))]).alias("m"))
     by_host = hosts.join(domains, "domain").select("domain", "host", _smoothed(F.col("n"), _smoothed(F.col("m"), top)).alias("by_host"))
 
-    joined = letters.join(stated, "declared").join(ends, "suffix").join(by_host, ["domain", "host"])
+    # A few declarations, suffixes and hosts hold most rows, so these tables travel to the rows while they are small.
+    joined = join_by_size(join_by_size(letters, stored(stated), "declared"), stored(ends), "suffix")
+    joined = join_by_size(joined, stored(by_host), ["domain", "host"])
     # Bayes: the host's shares are the prior; a declaration or suffix counts by how much it raises a language's share.
     odds = F.array(*[F.col("score")[i] + F.log(F.col("by_host")[i]) + F.log(F.col("by_declared")[i] / top[i]) + F.log(F.col("by_suffix")[i] / top[i]) for i in range(len(names))])
     fused = joined.select("row_id", "lettered", odds.alias("odds")).withColumn("best", F.array_max("odds"))
