@@ -19,6 +19,7 @@ hubs; whatever the hubs do not connect is then searched against every block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -221,14 +222,24 @@ def similar_components(docs: DataFrame, words: int = WORDS, percent: int = PERCE
         named = stored(large.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
         main = named.groupBy("area", "component").agg(F.count("*").alias("n")).groupBy("area").agg(F.max(F.struct("n", "component"))["component"].alias("main"))
         apart = join_by_size(named, main, "area").where(F.col("component") != F.col("main"))
-        # Askers come in groups no larger than a block, each meeting each block once.
-        groups = apart.groupBy("area").agg(F.ceil(F.count("*") / BLOCK).alias("groups"))
-        asking = join_by_size(apart, groups, "area").withColumn("group", F.pmod(F.shiftright("place", 40), F.col("groups")))
-        block = F.pmod(F.shiftright("place", 20), blocks)
-        meet = asking.select("doc_id", "area", "group", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"), F.lit(True).alias("asks"))
-        held = join_by_size(named, groups, "area").select("doc_id", "area", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"), block.alias("block"), F.lit(False).alias("asks"))
-        pairs = meet.union(held).groupBy("doc_id", "area", "group", "block").agg(F.max("asks").alias("asks"))
-        pairs = pairs.select("doc_id", "area", F.struct("group", "block").alias("block"), "asks")
+        # Linked sets differ in size by no more than the threshold allows.  So askers
+        # of one size band meet only that band and its neighbours, in groups no
+        # larger than a block, and each group meets each block once.
+        sizes = filled.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
+        band = F.floor(F.log("n") / (log(100 / percent) + 1e-9)).alias("band")
+        asking = join_by_size(sizes, apart, "doc_id").select("doc_id", "area", "place", band)
+        near_bands = F.explode(F.array(*[band + i for i in (-1, 0, 1)])).alias("band")
+        held = join_by_size(sizes, named, "doc_id").select("doc_id", "area", "place", near_bands)
+        keys = ["area", "band"]
+        groups = stored(asking.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).alias("groups")))
+        counts = join_by_size(held, groups, keys).groupBy(*keys).agg(F.max("groups").alias("groups"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
+        counts = stored(counts)
+        group, block = F.pmod(F.shiftright("place", 40), F.col("groups")), F.pmod(F.shiftright("place", 20), F.col("blocks"))
+        every = {name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{name}s") - 1)).alias(name) for name in ("group", "block")}
+        meet = join_by_size(asking, counts, keys).select("doc_id", *keys, group.alias("group"), every["block"], F.lit(True).alias("asks"))
+        held = join_by_size(held, counts, keys).select("doc_id", *keys, every["group"], block.alias("block"), F.lit(False).alias("asks"))
+        pairs = meet.union(held).groupBy("doc_id", *keys, "group", "block").agg(F.max("asks").alias("asks"))
+        pairs = pairs.select("doc_id", "area", F.struct("band", "group", "block").alias("block"), "asks")
         links = links.union(_links(texts, pairs, words, percent))
 
     found = connected_components(links.union(copies.toDF("a", "b"))).withColumnRenamed("node", "doc_id")
