@@ -5,21 +5,22 @@ Two texts are linked when their sets of n-grams overlap enough (Jaccard).
 1. Equal sets are found by a 128-bit digest and represented by one text.
 2. Every set is divided by hash into more classes than linked sets can have
    differences, so linked texts agree on at least one whole class.  Texts that
-   share a class digest form a neighbourhood; few others do.
+   share a class digest form a neighbourhood; few others do.  Texts made of
+   the same passages can still be chained by chance, so a neighbourhood too
+   large for one search is first split by larger classes, in more divisions.
 3. Inside a neighbourhood an inverted list per n-gram answers, for each text,
    which others hold at least T of its n-grams.  As in DivideSkip, the longest
    lists are set aside, the short ones are merged, and only texts that can
    still reach T are looked up in the long ones by binary search.
 4. Links are joined to components.
 
-A neighbourhood too large for one task is cut into blocks that share a set of
+A neighbourhood that stays too large for one task is cut into blocks that share a set of
 hubs; whatever the hubs do not connect is then searched against every block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import log
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,8 @@ BLOCK = 400  # texts that one search holds besides the hubs
 HUBS = 100
 CLASS_SIZE = 8  # least mean n-grams of a class; smaller ones would be shared by chance
 TRIES = 80  # classes tried where their size rules out the guarantee; a link at the threshold is then missed with odds below 1e-6
+FINE_SIZE = 10  # mean n-grams of the larger classes, up to the spread of sizes that can be linked
+FINE_TRIES = 320  # larger classes tried; a link at the threshold is missed with odds below 1e-6
 
 _A, _B, _EMPTY = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB), np.uint64(0x8EBC6AF09C88C6E3)
 
@@ -98,6 +101,41 @@ def class_digests(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate([digests for _, digests in found]) if found else np.zeros(0, np.uint64)
 
 
+def size_band(size, percent: int, log=np.log, floor=np.floor):
+    """Number of the band of set sizes that ``size`` is in; linked sets are in the same or neighbouring bands."""
+    return floor(log(size) / (np.log(100 / percent) + 1e-9))
+
+
+def fine_digests(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Digests of ``FINE_TRIES`` larger classes for the set's band of sizes and as many for the band below."""
+    found = []
+    band = size_band(len(grams), percent)
+    for low in {max(0, int((100 / percent) ** b)) for b in (band, band - 1)}:
+        classes = low // FINE_SIZE + 2
+        tries = np.arange(-(-FINE_TRIES // classes), dtype=np.uint64)[:, None]
+        dealt = mix(grams[None, :] ^ (tries * _B))
+        place = ((dealt >> np.uint64(32)) * np.uint64(classes) >> np.uint64(32)) + tries * np.uint64(classes)
+        tried = place < FINE_TRIES
+        place, dealt = place[tried], dealt[tried]
+        order = np.argsort(place, kind="stable")
+        first = np.flatnonzero(np.diff(place[order], prepend=np.uint64(2**63)))
+        if len(first):
+            sums = np.add.reduceat(mix(dealt[order] * _A), first)
+            found.append(mix(sums ^ mix(place[order][first] * _B + np.uint64(classes))))
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
+def _refine(words: int, percent: int):
+    def refine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [s for held in chunks(batch["text"]) for s in ngram_sets(held, words)]
+            filled = [len(s) > 0 for s in sets]
+            digests = [fine_digests(s, percent).view(np.int64) for s in sets if len(s)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"][filled], "classes": digests})
+
+    return refine
+
+
 def _describe(words: int, percent: int):
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -181,6 +219,14 @@ def _links(texts: DataFrame, cells: DataFrame, words: int, percent: int) -> Data
     return stored(rows.groupBy("area", "block").applyInPandas(_search(words, percent), "a long, b long"))
 
 
+def _neighbourhoods(described: DataFrame) -> DataFrame:
+    """``(doc_id, area)``: texts of ``described(doc_id, classes)`` that agree on a class, directly or through others."""
+    own = described.select("doc_id", F.explode("classes").alias("class"))
+    shared = own.groupBy("class").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub <> last").drop("last")
+    near = join_by_size(own, stored(shared), "class").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    return stored(connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("area")))
+
+
 def similar_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -199,11 +245,12 @@ def similar_components(docs: DataFrame, words: int = WORDS, percent: int = PERCE
     copied = stored(filled.groupBy(*digest).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
     copies = stored(join_by_size(filled.select("doc_id", *digest), copied, digest).where("doc_id <> first").select("doc_id", "first"))
 
-    # Texts that agree on a class, each tied to the least one that does.
-    own = join_by_size(filled.select("doc_id", "classes"), copies.select("doc_id"), "doc_id", "left_anti").select("doc_id", F.explode("classes").alias("class"))
-    shared = own.groupBy("class").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub <> last").drop("last")
-    near = join_by_size(own, stored(shared), "class").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    areas = stored(connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("area")))
+    alone = join_by_size(filled.select("doc_id", "classes"), copies.select("doc_id"), "doc_id", "left_anti")
+    areas = _neighbourhoods(alone)
+    wide = stored(join_by_size(areas, areas.groupBy("area").count().where(F.col("count") > BLOCK), "area").select("doc_id"))
+    if not wide.isEmpty():
+        fine = stored_texts(join_by_size(texts, wide, "doc_id").mapInPandas(_refine(words, percent), "doc_id long, classes array<long>"))
+        areas = join_by_size(areas, wide, "doc_id", "left_anti").union(_neighbourhoods(fine))
 
     sizes = areas.groupBy("area").count()
     placed = stored(join_by_size(areas, sizes, "area").withColumn("place", F.xxhash64("doc_id")))
@@ -226,7 +273,7 @@ def similar_components(docs: DataFrame, words: int = WORDS, percent: int = PERCE
         # of one size band meet only that band and its neighbours, in groups no
         # larger than a block, and each group meets each block once.
         sizes = filled.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
-        band = F.floor(F.log("n") / (log(100 / percent) + 1e-9)).alias("band")
+        band = size_band(F.col("n"), percent, F.log, F.floor).alias("band")
         asking = join_by_size(sizes, apart, "doc_id").select("doc_id", "area", "place", band)
         near_bands = F.explode(F.array(*[band + i for i in (-1, 0, 1)])).alias("band")
         held = join_by_size(sizes, named, "doc_id").select("doc_id", "area", "place", near_bands)
