@@ -87,7 +87,8 @@ def current_facts(
     else:
         aggs = [F.max(F.struct(F.col(version_col).alias("_ver"), *[F.col(c) for c in payload])).alias("_cur")]
     if with_versions:
-        aggs.append(F.count_distinct(version_col).cast("int").alias("versions"))
+        # A key has few versions; their set needs no shuffle of its own, unlike a distinct count.
+        aggs.append(F.size(F.collect_set(version_col)).alias("versions"))
     grouped = src.groupBy(*key).agg(*aggs)
     if fixed:
         cols = [F.col(c) for c in key] + [F.col(c) for c in payload] + [F.col(version_col)]

@@ -20,7 +20,7 @@ from tabstat.operators.relational import (
     search_labels,
     star_enrich,
 )
-from tabstat.session import work_dir
+from tabstat.session import stored, work_dir
 from tabstat.sources.catalog import column_profile, table_cells, table_row_counts, table_samples
 from tabstat.sources.files import save_table
 from tabstat.sources.tables import ALL_TABLES, PRODUCTION_TABLES, load_table, load_tables
@@ -65,16 +65,15 @@ def load_current_facts(facts: DataFrame, areas: DataFrame, products: DataFrame,
 
     A fact is bad when one of its codes has no row in its code table; the
     quarantine keeps the row and names the failing column.  Good rows are
-    reduced to one current row per natural key.
+    reduced to one current row per natural key.  The checked rows are written
+    once and serve both.
     """
-    checked = check_codes(
-        facts,
-        {
-            "area_code": F.broadcast(areas.select("area_code")),
-            "item_code": products.select("item_code"),
-            "element_code": F.broadcast(elements.select("element_code")),
-        },
-    )
+    codes = {
+        "area_code": F.broadcast(areas.select("area_code")),
+        "item_code": products.select("item_code"),
+        "element_code": F.broadcast(elements.select("element_code")),
+    }
+    checked = stored(check_codes(facts, codes))
     bad = checked.where(F.col("failed_column").isNotNull())
     good = checked.where(F.col("failed_column").isNull()).drop("failed_column")
     return current_facts(good, with_versions=True), bad

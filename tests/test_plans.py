@@ -30,3 +30,10 @@ def test_pivot_all_uses_one_shuffle_before_the_pivot(spark, sf01):
     assert len(shuffles) == 1
     assert "SortAggregate" not in tree
     assert "ReadSchema: struct<area_code:int,item_code:bigint,element_code:int,year:int,value:decimal(18,2),loaded_at:timestamp_ntz>" in plan
+
+
+def test_fact_load_uses_one_shuffle(spark, sf01):
+    current, _ = P.load_current_facts(*P._star(spark, sf01))
+    tree = _plan(current).split("\n\n")[0]
+    assert sum("Exchange" in line for line in tree.splitlines()) == 1
+    assert "Join" not in tree
