@@ -3,8 +3,8 @@
 test rows; plus k-means clustering with its elbow, silhouette and gap
 curves and a principal-component view.
 
-Models, splits and clusterings are computed once per session and input
-folder and shared by the jobs that report on them.
+Models, splits and clusterings are computed once per session and state of
+the input table and shared by the jobs that report on them.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from tabstat.operators.cluster import (
     principal_axes,
     relabel_by,
     silhouette_sums,
+    squared_silhouette,
     total_wss,
     uniform_reference,
     wss_curve,
@@ -53,7 +54,7 @@ from tabstat.operators.trees import (
     variables_used,
 )
 from tabstat.session import checkpoint_root
-from tabstat.sources.tables import load_table
+from tabstat.sources.tables import load_table, table_version
 
 PREDICTORS = ("age", "sex", "bmi", "children", "smoker", "region")
 NUMERIC = ("age", "bmi", "children")
@@ -75,7 +76,7 @@ _CACHE: dict = {}
 
 
 def _memo(spark: SparkSession, folder: str, name: str, build):
-    key = (spark.sparkContext.applicationId, folder, name)
+    key = (spark.sparkContext.applicationId, folder, table_version(spark, folder, "insurance_policies"), name)
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]
@@ -392,6 +393,16 @@ def insurance_silhouette_curve(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(k, v, k == best) for k, v in rows], "k int, mean_silhouette double, is_best boolean")
 
 
+def insurance_squared_silhouette_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean silhouette over squared distances of the clustering for each
+    k = 2..10.  Its cost grows with the rows, not with their pairs."""
+    points = cluster_points(spark, folder)
+    models = [(k, model) for k, _, model in _curve(spark, folder) if model is not None]
+    rows = [(k, squared_silhouette(assign(points, model, {i: i + 1 for i in range(k)}))) for k, model in models]
+    best = max(rows, key=lambda r: (r[1], -r[0]))[0]
+    return spark.createDataFrame([(k, v, k == best) for k, v in rows], "k int, mean_silhouette double, is_best boolean")
+
+
 def insurance_gap_statistic(spark: SparkSession, folder: str, references: int = GAP_REFERENCES) -> DataFrame:
     """Gap statistic for k = 1..10: the mean log within-cluster sum of
     squares of uniform reference tables over the columns' ranges, minus the

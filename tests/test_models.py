@@ -149,6 +149,32 @@ def test_silhouette_exact_small(spark):
     assert got == pytest.approx(np.mean(s), rel=1e-12)
 
 
+def test_squared_silhouette_matches_numpy(spark):
+    from tabstat.operators.cluster import assemble, squared_silhouette
+
+    rng = np.random.default_rng(4)
+    pts = np.vstack([rng.normal(0, 1, (15, 2)), rng.normal(5, 1, (12, 2)), [[40.0, 40.0]]])
+    lab = np.array([1] * 15 + [2] * 12 + [3])
+    df = spark.createDataFrame([(int(c), float(x), float(y)) for c, (x, y) in zip(lab, pts)], "cluster int, x double, y double")
+    d = ((pts[:, None] - pts[None]) ** 2).sum(axis=2)
+    s = []
+    for i, own in enumerate(lab):
+        same = (lab == own) & (np.arange(len(pts)) != i)
+        if not same.any():
+            s.append(0.0)
+            continue
+        a, b = d[i, same].mean(), min(d[i, lab == c].mean() for c in set(lab) - {own})
+        s.append((b - a) / max(a, b))
+    assert squared_silhouette(assemble(df, ["x", "y"])) == pytest.approx(np.mean(s), rel=1e-9)
+
+
+def test_kept_results_follow_a_rewritten_table(spark, folder, tmp_path):
+    policies = spark.read.parquet(f"{folder}/insurance_policies.parquet")
+    for n in (20, 30):
+        policies.limit(n).write.mode("overwrite").parquet(f"{tmp_path}/insurance_policies.parquet")
+        assert I.insurance_exact_split(spark, str(tmp_path)).count() == n
+
+
 def test_projection_matches_numpy(spark, folder):
     got = I.insurance_cluster_projection(spark, folder).toPandas().sort_values("policy_id", kind="stable")
     pts = I.cluster_points(spark, folder).toPandas()
