@@ -1,8 +1,8 @@
 """Order MinHash fingerprints: likeness of texts under edits.
 
-A text's k-mers are runs of ``K`` words; equal ones are told apart by their
-occurrence.  Hashes deal the k-mers over ``BUCKETS`` buckets, each bucket keeps
-its ``KEPT`` smallest, puts them back in text order and hashes that tuple.  Two
+A text's k-mers are runs of ``K`` words; equal ones are numbered.  Hashes of
+k-mer and number deal them over the buckets, each bucket keeps its ``KEPT``
+smallest, puts them back in text order and hashes the tuple of k-mers.  Two
 texts agree on a bucket only if the same k-mers stand there in the same order,
 so moved or rewritten passages lower their likeness as edits do.
 
@@ -23,18 +23,40 @@ PLACE_BITS = 24  # low bits of a k-mer's number that hold its place in the text
 WORD = r"[^\x20\x09-\x0D]{1,16}"  # longer words are taken in parts
 
 
+def _kmer(words: Column, place: Column) -> Column:
+    """Hash of the k-mer that starts at ``place``; at the end of the text it is shorter."""
+    return F.xxhash64(*[F.get(words, place + i) for i in range(K)])
+
+
+def _number(hashed: Column, place: Column) -> Column:
+    """A hash in the high bits and a place in the low ones."""
+    return hashed.bitwiseAND(F.lit(-1 << PLACE_BITS)).bitwiseOR(place)
+
+
+def _place(number: Column) -> Column:
+    return number.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+
+
 def kmers(words: Column) -> Column:
     """One number per word, ascending: the hash of the k-mer that starts there
-    in the high bits, the place of its occurrence in the low ones.  The sort
-    therefore groups buckets, orders k-mers within them and numbers the
-    occurrences of equal ones.  K-mers at the end of the text are shorter."""
-    high = F.lit(-1 << PLACE_BITS)
+    in the high bits, its place in the low ones.  Equal k-mers are neighbours."""
+    return F.sort_array(F.transform(words, lambda _, i: _number(_kmer(words, i), F.pmod(i, F.lit(1 << PLACE_BITS)).cast("long"))))
+
+
+def occurrences(numbers: Column) -> Column:
+    """The k-mers of ``numbers`` hashed anew with how many equal ones precede
+    them, ascending.  The first equal one is found by halving steps."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(PLACE_BITS))])
+
+    def number(x: Column, i: Column) -> Column:
+        def same(back: Column) -> Column:
+            return (i >= back) & (F.shiftright(F.get(numbers, i - back), PLACE_BITS) == F.shiftright(x, PLACE_BITS))
 
-    def number(word: Column, place: Column) -> Column:
-        run = F.xxhash64(word, *[F.get(words, place + i) for i in range(1, K)])
-        return run.bitwiseAND(high).bitwiseOR(F.pmod(place, F.lit(1 << PLACE_BITS)).cast("long"))
+        before = F.aggregate(steps, F.lit(0), lambda back, step: F.when(same(back + step), back + step).otherwise(back))
+        nth = F.when(same(F.lit(1)), before).otherwise(0)
+        return _number(F.xxhash64(F.shiftright(x, PLACE_BITS), nth), _place(x))
 
-    return F.sort_array(F.transform(words, number))
+    return F.sort_array(F.transform(numbers, number))
 
 
 def _bucket(number: Column) -> Column:
@@ -46,17 +68,16 @@ def smallest(numbers: Column) -> Column:
     return F.filter(numbers, lambda x, i: (i < KEPT) | (_bucket(F.get(numbers, i - KEPT)) != _bucket(x)))
 
 
-def sketch(kept: Column) -> Column:
+def sketch(kept: Column, words: Column) -> Column:
     """One number per bucket that has k-mers: the bucket above, the hash of its
     k-mers in text order below."""
-    place = F.lit((1 << PLACE_BITS) - 1)
 
     def tuple_hash(x: Column, i: Column) -> Column:
         bucket = _bucket(x)
         after = F.get(kept, i + 1)
         second = F.when(_bucket(after) == bucket, after)
-        swapped = second.bitwiseAND(place) < x.bitwiseAND(place)
-        a, b = F.shiftright(x, PLACE_BITS), F.shiftright(second, PLACE_BITS)
+        swapped = _place(second) < _place(x)
+        a, b = _kmer(words, _place(x).cast("int")), F.when(second.isNotNull(), _kmer(words, _place(second).cast("int")))
         hashed = F.when(swapped, F.xxhash64(b, a)).otherwise(F.xxhash64(a, b))
         return F.when((i == 0) | (_bucket(F.get(kept, i - 1)) != bucket), F.shiftleft(bucket, 32).bitwiseOR(hashed.bitwiseAND(F.lit(0xFFFFFFFF))))
 
@@ -67,9 +88,10 @@ def with_sketch(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add the sketch of column ``text`` (NULL as empty).  Each step is a column
     of its own, so Spark computes it once."""
     words = df.withColumn("_words", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0)))
-    numbered = words.withColumn("_numbers", kmers(F.col("_words"))).drop("_words")
-    kept = numbered.withColumn("_kept", smallest(F.col("_numbers"))).drop("_numbers")
-    return kept.withColumn(name, sketch(F.col("_kept"))).drop("_kept")
+    numbered = words.withColumn("_numbers", kmers(F.col("_words")))
+    told = numbered.withColumn("_told", occurrences(F.col("_numbers"))).drop("_numbers")
+    kept = told.withColumn("_kept", smallest(F.col("_told"))).drop("_told")
+    return kept.withColumn(name, sketch(F.col("_kept"), F.col("_words"))).drop("_kept", "_words")
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -13,6 +13,7 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabstat.llm import curriculum, language, ngram_join, order_minhash, packing, page_text, secrets, suffix_tree
@@ -183,6 +184,15 @@ def test_fingerprints_follow_edits(docs, none):
     assert order_minhash.compare_with_edits(none).count() == 0
 
 
+def test_fingerprints_tell_how_often_a_passage_is_repeated(spark):
+    passage = " ".join(f"w{i}" for i in range(40)) + " "
+    rows = spark.createDataFrame([(passage * 2, passage * 50, passage * 49 + "end")], "a string, b string, c string")
+    for name in "abc":
+        rows = order_minhash.with_sketch(rows, name, f"of_{name}")
+    few, nearly = rows.select(order_minhash.likeness(F.col("of_a"), F.col("of_b")), order_minhash.likeness(F.col("of_b"), F.col("of_c"))).first()
+    assert few < 0.3 and nearly > 0.8
+
+
 def test_languages_of_held_out_texts(spark, sf01, docs, none):
     table = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
     hidden = table.selectExpr("doc_id", "text", "if(doc_id % 5 = 0, NULL, lang) AS lang", "source")
