@@ -1,8 +1,9 @@
 """Credentials in texts, also below layers of encoding.
 
 A worklist starts with the text itself.  Each layer is scanned, then unwrapped:
-URL and Unicode escapes are replaced in place, base64 runs are decoded, and
-compressed data inside them is inflated.  What comes out is a new layer, until
+URL and Unicode escapes are replaced in place, base64 runs are decoded, also
+across line breaks and where other characters precede them, and compressed data
+inside them is inflated.  What comes out is a new layer, until
 nothing new appears; a layer already seen at the same place is a cycle and is
 not entered again.  Every find is mapped back to the part of the text it came
 from.
@@ -17,8 +18,9 @@ import hashlib
 import lzma
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,6 +33,11 @@ ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 
 ESCAPES = re.compile(r"(?:%[0-9a-f]{2})+|(?:\\u[0-9a-f]{4})+|(?:\\x[0-9a-f]{2})+|&#(?:[0-9]{1,7}|x[0-9a-f]{1,6});", re.I | re.A)
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+LINE_BREAK = re.compile(r"[\x20\t]*\r?\n[\x20\t>]*")
+SHORT_END = re.compile(r"[\x20\t]*\r?\n[\x20\t>]*([A-Za-z0-9+/_-]{1,15}={0,2})(?![A-Za-z0-9+/_=-])")
+SHORT_START = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{1,15})[\x20\t]*\r?\n[\x20\t>]*\Z")
+READABLE = re.compile(r"[^\x00-\x08\x0e-\x1f\x7f-\x9f\ufffd\udc80-\udcff]{12,}")
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY|\xfd7zXZ\x00")
 INFLATE_LIMIT = 64_000_000  # bytes that one compressed layer may inflate to
 
 Span = tuple[str, int, int]
@@ -98,19 +105,78 @@ def _inflate(data: bytes) -> bytes | None:
     return clear if opener.eof else None
 
 
-def _decode(run: str) -> str | None:
-    """The text inside a base64 run, through compressed data if need be."""
-    body = run.rstrip("=").translate({45: 43, 95: 47})
+def _bytes(body: str) -> bytes:
+    """What base64 characters stand for, without an incomplete last group."""
+    body = body.translate({45: 43, 95: 47})
+    return base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
+
+
+def _clear(data: bytes) -> str | None:
+    """The text that ``data`` is, through compressed data if need be."""
+    while (clear := _inflate(data)) is not None and clear != data:
+        data = clear
     try:
-        data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
-        while (clear := _inflate(data)) is not None and clear != data:
-            data = clear
         text = data.decode()
-    except (binascii.Error, UnicodeDecodeError):
+    except UnicodeDecodeError:
         return None
     return text if text and sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text) else None
 
 
+def _decode(run: str) -> str | None:
+    """The text inside a base64 run."""
+    try:
+        return _clear(_bytes(run.rstrip("=")))
+    except binascii.Error:
+        return None
+
+
+def _inner(run: str) -> Iterator[tuple[str, int, int]]:
+    """``(text, start, end)`` of what base64 holds in parts of a run that is not
+    base64 as a whole, such as a path that ends in it.  Each of the four ways to
+    group the characters is decoded once and searched for text and compressed data."""
+    body = run.rstrip("=")
+    for skip in range(4):
+        data = _bytes(body[skip:])
+        for m in PACKED.finditer(data):
+            if m.start() % 3 == 0 and _inflate(data[m.start() :]) is not None and (text := _clear(data[m.start() :])):
+                yield text, skip + m.start() // 3 * 4, len(run)
+        # Bytes that are no text stand for one character each, so places can be counted in bytes.
+        wide = data.decode("utf-8", "surrogateescape")
+        at = last = 0
+        for m in READABLE.finditer(wide):
+            at += len(wide[last : m.start()].encode("utf-8", "surrogateescape"))
+            size = len(m[0].encode())
+            yield m[0], skip + at // 3 * 4, min(len(run), skip + -(-(at + size) // 3) * 4)
+            at, last = at + size, m.end()
+
+
+def _wrapped(text: str, runs: list[re.Match]) -> Iterator[list[tuple[int, int]]]:
+    """Spans of the lines of each base64 text that is broken into lines of one
+    length; the first line may follow other text and the last may be shorter."""
+    i = 0
+    while i < len(runs):
+        lines = [runs[i].span()]
+        width = len(runs[i][0])
+        while i + 1 < len(runs) and len(runs[i + 1][0]) <= width == len(runs[i][0]) and LINE_BREAK.fullmatch(text, runs[i].end(), runs[i + 1].start()):
+            i += 1
+            lines.append(runs[i].span())
+        i += 1
+        ends = [[]]
+        if lines[-1][1] - lines[-1][0] == width and (m := SHORT_END.match(text, lines[-1][1])):
+            ends.insert(0, [m.span(1)])
+        first = runs[i - len(lines) - 1] if i > len(lines) else None
+        starts = [[]]
+        if first and LINE_BREAK.fullmatch(text, first.end(), lines[0][0]):
+            starts.insert(0, [first.span()])
+        elif m := SHORT_START.search(text[max(0, lines[0][0] - 80) : lines[0][0]]):
+            shift = max(0, lines[0][0] - 80)
+            starts.insert(0, [(m.start(1) + shift, m.end(1) + shift)])
+        for start in starts:
+            for end in ends:
+                if len(found := start + lines + end) > 1:
+                    yield found
+
+
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """The layers directly below: the text with its escapes replaced, and each decoded base64 run."""
     text = layer.text
@@ -130,9 +196,22 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
             if at < len(text):
                 pieces.append((size, at, len(text), True))
             yield Layer("".join(parts) + text[at:], _through(layer, pieces))
-    for m in BASE64.finditer(text):
+    runs = list(BASE64.finditer(text))
+    for lines in _wrapped(text, runs):
+        joined = "".join(text[start:end] for start, end in lines)
+        if (clear := _decode(joined)) is not None:
+            yield Layer(clear, [(0, *layer.source(lines[0][0], lines[-1][1]), False)])
+        else:
+            ends = list(accumulate(end - start for start, end in lines))
+            for clear, start, end in _inner(joined):
+                first, last = bisect_right(ends, start), bisect_left(ends, end)
+                yield Layer(clear, [(0, *layer.source(lines[first][1] - ends[first] + start, lines[last][1] - ends[last] + end), False)])
+    for m in runs:
         if (clear := _decode(m[0])) is not None:
             yield Layer(clear, [(0, *layer.source(*m.span()), False)])
+        else:
+            for clear, start, end in _inner(m[0]):
+                yield Layer(clear, [(0, *layer.source(m.start() + start, m.start() + end), False)])
 
 
 def _through(layer: Layer, pieces: list[tuple[int, int, int, bool]]) -> list[tuple[int, int, int, bool]]:

@@ -136,6 +136,27 @@ def test_secrets_in_layers_point_to_their_source(wrap):
     assert secrets.redact(text) == "é before [secret] after"
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress])
+@pytest.mark.parametrize("width", [64, 76])
+def test_secrets_in_base64_of_several_lines(pack, width):
+    """The credential is made up; the words around it are random so that packed data fills several lines."""
+    words = np.random.default_rng(5).integers(10**6, 10**7, 30).astype(str)
+    clear = " ".join([*words[:5], "password = Zq8xLmNop123", *words[5:]])
+    code = base64.b64encode(pack(clear.encode())).decode()
+    lines = "\n".join(code[i : i + width] for i in range(0, len(code), width))
+    for before in ("see\n\n", "data: "):
+        assert secrets.redact(f"{before}{lines}\n\nafter") == f"{before}[secret]\n\nafter"
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress])
+@pytest.mark.parametrize("path", ["https://host.example/reset/", "/a/", "id_", "key-", "/ab/cde-f_"])
+def test_secrets_in_base64_behind_a_path(pack, path):
+    """The credential is made up."""
+    code = base64.b64encode(pack(b"password = Zq8xLmNop123")).decode()
+    left = secrets.redact(f"see {path}{code} after")
+    assert left.startswith("see ") and left.endswith("[secret] after") and code[8:-8] not in left
+
+
 def test_secret_rules(docs, none):
     assert secrets.scan("token=abc token=abcdef") == [("assign", 10, 22)]
     assert secrets.scan("token=token:abcdef") == []
