@@ -21,6 +21,8 @@ hubs; whatever the hubs do not connect is then searched against every block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from math import ceil, log, log1p
 
 import numpy as np
 import pandas as pd
@@ -36,7 +38,7 @@ PERCENT = 90
 BLOCK = 400  # texts that one search holds besides the hubs
 HUBS = 100
 CLASS_SIZE = 8  # least mean n-grams of a class; smaller ones would be shared by chance
-TRIES = 80  # classes tried where their size rules out the guarantee; a link at the threshold is then missed with odds below 1e-6
+MISSED = 1e-6  # most odds of missing a link at the threshold where the size of classes rules out the guarantee
 FINE_SIZE = 10  # mean n-grams of the larger classes, up to the spread of sizes that can be linked
 FINE_TRIES = 320  # larger classes tried; a link at the threshold is missed with odds below 1e-6
 
@@ -65,6 +67,19 @@ def ngram_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     return found
 
 
+@cache
+def _tries(bits: int, percent: int) -> int:
+    """Divisions into ``2**bits`` classes after which the odds that linked sets agree
+    on no class are below ``MISSED``, for the largest sets that are divided so.
+
+    Sets with ``most`` differences agree on a given class with odds ``agree``;
+    that all classes differ is no likelier than if they were independent."""
+    classes = 1 << bits
+    most = (10 * classes - 1) * (100 - percent) // percent
+    agree = (1 - 1 / classes) ** most
+    return ceil(log(MISSED) / (classes * log1p(-agree)))
+
+
 def _classes(size: int, percent: int) -> tuple[int, int, int]:
     """``(bits, tries, most differences)`` for a set of ``size`` whose partners are no smaller."""
     most = size * (100 - percent) // percent
@@ -73,7 +88,7 @@ def _classes(size: int, percent: int) -> tuple[int, int, int]:
     if size >= CLASS_SIZE * most:
         return most.bit_length(), 1, most
     bits = max(1, (size // 5).bit_length() - 1)
-    return bits, -(-TRIES >> bits), most
+    return bits, _tries(bits, percent), most
 
 
 def class_digests(grams: np.ndarray, percent: int) -> np.ndarray:

@@ -93,6 +93,18 @@ def test_components_match_all_pairs(spark, docs, none, monkeypatch, block, words
         assert ngram_join.similar_components(none).count() == 0
 
 
+@pytest.mark.parametrize("size", [16, 19, 39, 79, 159, 639])
+def test_links_at_the_threshold_share_a_class(size):
+    """Odds that all classes of all tries differ, with the most differences allowed."""
+    bits, tries, most = ngram_join._classes(size, 80)
+    classes = 1 << bits
+    filled = np.eye(1, classes + 1)[0]  # odds of each number of classes with differences
+    for _ in range(most):
+        share = np.arange(classes + 1) / classes
+        filled = filled * share + np.roll(filled * (1 - share), 1)
+    assert filled[-1] ** tries < 1e-6
+
+
 def test_near_duplicates_leave_one(docs):
     kept = ngram_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
