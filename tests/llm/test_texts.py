@@ -190,6 +190,27 @@ def test_main_text_leaves_surroundings_out(spark):
     assert got == {0: ("A & B\none two three\nfour", 24), 1: got[0], 2: got[0], 7: ("", 0), 8: ("", 0), 9: ("plain", 5)}
 
 
+def main_text(page, path=None):
+    blocks = page_text.page_blocks(page)
+    return page_text.text_below(blocks, path or page_text.best_container(blocks)[0])
+
+
+def test_main_text_keeps_the_whole_article():
+    long = "word " * 60
+    for inner in (f"<div class=content><p>{long}</p></div>", f"<ul><li>{long}</ul>", f"<blockquote>{long}</blockquote>"):
+        assert main_text(f"<body><div><p>x</div><article><h1>Head</h1><p>lead</p>{inner}</article></body>") == f"Head\nlead\n{long.strip()}"
+    page = f"<body><div class=a><p>small</div><div class=b><p>{long}</div></body>"
+    assert main_text(page, "/body/div.a") == long.strip()
+
+
+@pytest.mark.parametrize("wrap", ["<article class='post comments-open'>{}</article>", "<div class='layout has-sidebar'>{}</div>", "<form id=page>{}</form>", "<form><div class='no-sidebar'><article>{}</article></div></form>"])
+def test_main_text_inside_marked_wrappers(wrap):
+    body = "<h1>Head</h1><p>" + "word " * 60 + "</p><div class=sidebar>side</div><div class=comments><p>nice</div>"
+    assert main_text(f"<body>{wrap.format(body)}<footer>x</footer></body>") == "Head\n" + ("word " * 60).strip()
+    thread = "<div class=comments>" + "<article class=comment><p>" + "reply " * 90 + "</article></div>"
+    assert main_text(f"<body><article><h1>Head</h1><p>text</article>{thread}</body>") == "Head\ntext"
+
+
 def test_mix_meets_targets(spark, docs, none):
     rng = np.random.default_rng(2)
     rows = [(i, "w " * int(rng.integers(1, 60)), ["a", "b", "c", "d", None][min(4, int(rng.exponential(1)))]) for i in range(3000)]
