@@ -17,18 +17,17 @@ STORE_LAYOUT = "3"
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    The folder named by ``spark.checkpoint.dir`` is used as is.  Only when the
-    session has none is a folder beside the warehouse's tables registered: every
-    executor can reach the warehouse, unlike a machine's temporary folder.
+    The folder named by ``spark.checkpoint.dir`` is used as is, else the one the
+    caller gave to ``setCheckpointDir``.  Only when there is neither is a folder
+    beside the warehouse's tables used: every executor can reach the warehouse,
+    unlike a machine's temporary folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    # Spark checkpoints into a new folder below the one it was given, one per application.
+    return (root or context.getCheckpointDir().rsplit("/", 1)[0]).rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
