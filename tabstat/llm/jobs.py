@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabstat.llm.collocations import mine_collocations
 from tabstat.llm.cover_tree import nearest_vectors
 from tabstat.llm.curriculum import plan_mix
 from tabstat.llm.language import document_rows, identify_languages, page_rows
@@ -13,6 +14,7 @@ from tabstat.llm.packing import pack_documents
 from tabstat.llm.page_text import extract_main_text
 from tabstat.llm.secrets import scan_secrets
 from tabstat.llm.suffix_tree import score_texts
+from tabstat.llm.word_bpe import token_digests
 from tabstat.sources.tables import load_table
 
 
@@ -64,3 +66,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy."""
     return compare_with_edits(load_table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to four words in every language of the documents."""
+    return mine_collocations(load_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of their text."""
+    return token_digests(load_table(spark, folder, "documents"))
