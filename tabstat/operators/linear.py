@@ -163,6 +163,17 @@ def score_linear(df: DataFrame, coefs: dict[str, float], name: str = "predicted"
     return df.withColumn(name, expr)
 
 
+def residuals(df: DataFrame, y: str, fits: dict[str, OlsFit], terms: dict[str, Column] | None = None) -> DataFrame:
+    """``(model, residual)``: ``y`` minus the fitted value for every row that a
+    model can score, all models in one pass over ``df``.  Rows with a NULL in
+    ``y`` or a model's predictors have no residual of it, as in its fit."""
+    scored = df
+    for name, fit in fits.items():
+        scored = score_linear(scored, fit.coefficients(), f"_fitted_{name}", terms)
+    each = [F.struct(F.lit(name).alias("model"), (F.col(y) - F.col(f"_fitted_{name}")).alias("residual")) for name in fits]
+    return scored.select(F.explode(F.array(*each)).alias("_r")).select("_r.*").where(F.col("residual").isNotNull())
+
+
 def level_equations(spark: SparkSession, fit: OlsFit, factor: str, levels: Sequence[str]) -> DataFrame:
     """One equation per factor level: the level's indicator estimate folded
     into the intercept, slopes unchanged."""

@@ -73,6 +73,54 @@ def prefix_sums(
     return out.drop(*drop)
 
 
+def fill_between(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str], cols: Sequence[str], count_name: str = "n_filled") -> DataFrame:
+    """Fill NULLs in the numeric ``cols`` on the straight line between the nearest
+    known values before and after them in their group, by row positions.
+
+    Where only one side has a value, it is taken; a column without values in a
+    group stays NULL.  ``count_name`` counts each row's filled columns.  Each range of
+    rows passes on only its first and last known values, so a group may span any
+    number of tasks.  Rows of a group must differ in ``order_cols``."""
+    partition_cols, order_cols, cols = list(partition_cols), list(order_cols), list(cols)
+    blocked = stored(df.repartitionByRange(*partition_cols, *order_cols).withColumn(_BLK, F.spark_partition_id()))
+    inner = Window.partitionBy(*partition_cols, _BLK).orderBy(*order_cols)
+    local = blocked.withColumn("_at", F.row_number().over(inner).cast("long"))
+
+    def known(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.struct("_at", F.col(c).cast("double").alias("value")))
+
+    def shifted(point: Column, by: str) -> Column:
+        return F.when(point.isNotNull(), F.struct((point["_at"] + F.col(by)).alias("_at"), point["value"].alias("value")))
+
+    ends = local.groupBy(*partition_cols, _BLK).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.min(known(c)).alias(f"_first_{c}") for c in cols], *[F.max(known(c)).alias(f"_last_{c}") for c in cols]
+    )
+    ranges = Window.partitionBy(*partition_cols).orderBy(_BLK)
+    earlier, later = ranges.rowsBetween(Window.unboundedPreceding, -1), ranges.rowsBetween(1, Window.unboundedFollowing)
+    placed = ends.withColumn("_shift", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    around = placed.select(
+        *[F.col(c).alias(f"_k_{c}") for c in partition_cols],
+        F.col(_BLK).alias("_k_blk"),
+        "_shift",
+        *[F.last(shifted(F.col(f"_last_{c}"), "_shift"), ignorenulls=True).over(earlier).alias(f"_before_{c}") for c in cols],
+        *[F.first(shifted(F.col(f"_first_{c}"), "_shift"), ignorenulls=True).over(later).alias(f"_after_{c}") for c in cols],
+    )
+    cond = reduce(lambda a, b: a & b, [local[c].eqNullSafe(around[f"_k_{c}"]) for c in partition_cols] + [local[_BLK] == around["_k_blk"]])
+    up_to, onward = inner.rowsBetween(Window.unboundedPreceding, 0), inner.rowsBetween(0, Window.unboundedFollowing)
+    near = local.withColumns(
+        {f"_left_{c}": F.last(known(c), ignorenulls=True).over(up_to) for c in cols} | {f"_right_{c}": F.first(known(c), ignorenulls=True).over(onward) for c in cols}
+    ).join(around, cond)
+    filled = {}
+    for c in cols:
+        a = F.coalesce(shifted(F.col(f"_left_{c}"), "_shift"), F.col(f"_before_{c}"))
+        b = F.coalesce(shifted(F.col(f"_right_{c}"), "_shift"), F.col(f"_after_{c}"))
+        at = F.col("_at") + F.col("_shift")
+        line = a["value"] + (b["value"] - a["value"]) * (at - a["_at"]) / F.nullif(b["_at"] - a["_at"], F.lit(0))
+        filled[c] = F.coalesce(F.col(c), line, a["value"], b["value"])
+    count = reduce(lambda x, y: x + y, [(F.col(c).isNull() & v.isNotNull()).cast("int") for c, v in filled.items()])
+    return near.select(*[filled.get(c, F.col(c)).alias(c) for c in df.columns], count.alias(count_name))
+
+
 def row_ranks(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str], name: str = "rank_no") -> DataFrame:
     """Row position (1, 2, ...) in the order of ``order_cols`` within each group."""
     return prefix_sums(df, partition_cols, order_cols, {name: F.lit(1).cast("long")})

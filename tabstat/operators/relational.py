@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,43 @@ def current_facts(
     return grouped.select(*cols)
 
 
+def fact_history(facts: DataFrame, key: Sequence[str] = NATURAL_KEY, version_col: str = "loaded_at") -> DataFrame:
+    """Every version of every fact with the period in which it was current.
+
+    Rows equal in key and ``version_col`` are copies and count once.  Adds
+    ``version_no`` (from 1), ``valid_from``, ``valid_to`` (excluded; NULL for the
+    last version) and ``is_current`` in place of ``version_col``.  One shuffle by key
+    serves both the copies and the periods; a key has only a few versions."""
+    key = list(key)
+    versions = facts.repartition(*key).dropDuplicates([*key, version_col])
+    order = Window.partitionBy(*key).orderBy(version_col)
+    following = F.lead(version_col).over(order)
+    payload = [c for c in facts.columns if c not in key and c != version_col]
+    return versions.select(
+        *key, F.row_number().over(order).alias("version_no"), *payload,
+        F.col(version_col).alias("valid_from"), following.alias("valid_to"), following.isNull().alias("is_current"),
+    )
+
+
+def facts_as_of(history: DataFrame, moment) -> DataFrame:
+    """The facts of a :func:`fact_history` as they stood at ``moment``."""
+    at = F.lit(moment).cast(history.schema["valid_from"].dataType)
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+def failing_rows(df: DataFrame, rules: dict[str, Column], repeated: str) -> DataFrame:
+    """Rows of ``df`` under the name of every rule they fail, as ``rule``.
+
+    ``rules`` hold the condition of a failure.  Rule ``repeated`` is failed by all
+    but one of the rows that are equal in all columns, NULLs being equal.  Equal
+    rows are kept as one row with their number ``n_failed``, so a row delivered
+    many times fills no task."""
+    equal = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    fails = [F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(name).alias("rule"), F.col("_copies").alias("n_failed"))) for name, cond in rules.items()]
+    fails.append(F.when(F.col("_copies") > 1, F.struct(F.lit(repeated).alias("rule"), (F.col("_copies") - 1).alias("n_failed"))))
+    return equal.select("*", F.explode(F.array_compact(F.array(*fails))).alias("_fail")).select(*df.columns, "_fail.rule", "_fail.n_failed")
+
+
 def star_enrich(facts: DataFrame, areas: DataFrame, products: DataFrame, elements: DataFrame) -> DataFrame:
     """Left-join facts to their area, item and element labels.  Unmatched
     facts stay, with NULL labels; codes are unique in the code tables, so no

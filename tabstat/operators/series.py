@@ -65,6 +65,23 @@ def series_outcomes(returns: DataFrame, starts: DataFrame, periods: int = 252) -
     return out.withColumn("annual_yield", yld)
 
 
+def return_volatility(returns: DataFrame, periods: int = 252) -> DataFrame:
+    """``n_returns`` and ``annual_volatility`` per series: the sample deviation of
+    its daily log returns over a year of ``periods`` days, NULL below two returns."""
+    n = F.count(F.lit(1))
+    deviation = F.when(n > 1, F.stddev_samp("log_return") * F.lit(float(periods)) ** 0.5)
+    return clean_returns(returns).groupBy(*SERIES_KEY).agg(n.cast("int").alias("n_returns"), deviation.alias("annual_volatility"))
+
+
+def deepest_fall(prices: DataFrame) -> DataFrame:
+    """``max_drawdown`` per series of ``(series_id, scenario, step, price)``: the
+    largest share lost since an earlier peak, 0 for one that never falls and
+    NULL for one that does not start above 0."""
+    path = Window.partitionBy(*SERIES_KEY).orderBy("step")
+    fallen = prices.withColumn("_fall", 1 - F.try_divide(F.col("price"), F.max("price").over(path)))
+    return fallen.groupBy(*SERIES_KEY).agg(F.when(F.min_by("price", "step") > 0, F.max("_fall")).alias("max_drawdown"))
+
+
 def annualized_yield(prices: DataFrame, periods: int = 252) -> DataFrame:
     """Per series, ``round(ln(last / first) * periods / (n - 1), 4)`` over a
     price table ``(series_id, scenario, step, price)``; NULL when n is 1."""

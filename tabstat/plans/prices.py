@@ -15,8 +15,10 @@ from tabstat.operators.ordering import exact_quantiles
 from tabstat.operators.series import (
     best_series,
     compound_prices,
+    deepest_fall,
     expected_call_payoff,
     paired_win_rate,
+    return_volatility,
     scenario_yields,
     series_outcomes,
     threshold_shares,
@@ -38,6 +40,14 @@ def price_paths(spark: SparkSession, folder: str) -> DataFrame:
     return compound_prices(*_inputs(spark, folder))
 
 
+def price_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual volatility and deepest fall from an earlier peak of every series."""
+    returns, starts = _inputs(spark, folder)
+    falls = deepest_fall(compound_prices(returns, starts))
+    report = falls.join(return_volatility(returns), ["series_id", "scenario"], "left").fillna(0, ["n_returns"])
+    return report.select("series_id", "scenario", "n_returns", "annual_volatility", "max_drawdown")
+
+
 def price_series_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Final price and annualised yield of every series."""
     return outcomes(spark, folder)
@@ -168,3 +178,18 @@ q AS (
 SELECT scenario, ([10, 25, 50, 75, 90])[i]::INT AS pct, round_even(qs[i] * 100, 0) / 100 AS value
 FROM q, range(1, 6) t(i)
 """
+
+PRICE_RISK_REPORT_SQL = """
+WITH r AS (SELECT series_id, scenario, step, coalesce(max(log_return), 0) AS log_return FROM daily_returns GROUP BY ALL),
+p AS (
+  SELECT series_id, scenario, step, log_return,
+    round_even(100 * start_price * exp(sum(log_return) OVER (PARTITION BY series_id, scenario ORDER BY step)), 0) / 100 AS price
+  FROM r JOIN series_starts USING (series_id, scenario)
+  UNION ALL SELECT series_id, scenario, 0, NULL, start_price FROM series_starts
+),
+f AS (SELECT *, 1 - price / nullif(max(price) OVER (PARTITION BY series_id, scenario ORDER BY step), 0) AS fall FROM p)
+SELECT series_id, scenario, count(log_return)::INT AS n_returns,
+  CASE WHEN count(log_return) > 1 THEN stddev_samp(log_return) * sqrt(252) END AS annual_volatility,
+  CASE WHEN arg_min(price, step) > 0 THEN max(fall) END AS max_drawdown
+FROM f GROUP BY series_id, scenario
+"""
