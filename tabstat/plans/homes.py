@@ -15,7 +15,7 @@ from tabstat.functions.scalars import date_number, format_amount, parse_date
 from tabstat.operators.aggregates import class_means, frequency_table, group_mean, group_mean_strict
 from tabstat.operators.charts import box_stats, scatter_grid
 from tabstat.operators.linear import coefficient_table, compare_fits, fit_summary_row, ols_fit, ols_top_correlated, score_linear
-from tabstat.operators.ordering import running_mean
+from tabstat.operators.ordering import exact_quantiles, running_mean
 from tabstat.operators.stats import (
     correlate_with,
     every_column,
@@ -28,7 +28,7 @@ from tabstat.operators.stats import (
     quantiles_approx,
     quantiles_averaged,
 )
-from tabstat.session import work_dir
+from tabstat.session import stored, work_dir
 from tabstat.sources.files import export_table, save_table
 from tabstat.sources.tables import load_table
 
@@ -111,6 +111,33 @@ def home_running_price_mean(spark: SparkSession, folder: str) -> DataFrame:
     return running_price_mean(listings(spark, folder))
 
 
+def market_report(clean: DataFrame) -> DataFrame:
+    """Sales, median price and median price per square foot per zipcode and month,
+    and the change against the same month a year earlier (NULL without sales then).
+    A listing that occurs repeatedly is one sale."""
+    sold = clean.where(F.col("lastsolddate").isNotNull() & F.col("lastsoldprice").isNotNull()).dropDuplicates(["zpid"])
+    sold = sold.select("zipcode", F.trunc("lastsolddate", "month").alias("month"), "lastsoldprice", "price_per_square_foot")
+    keys = ["zipcode", "month"]
+    long = sold.unpivot(keys, ["lastsoldprice", "price_per_square_foot"], "measure", "value")
+    medians = exact_quantiles(long, [*keys, "measure"], "value", [50], "averaged")
+    price = F.col("measure") == "lastsoldprice"
+    # Every sale has a price, so the prices' number is that of the sales.
+    months = medians.groupBy(*keys).agg(
+        F.max(F.when(price, F.col("n"))).alias("n_sales"),
+        F.max(F.when(price, F.col("value"))).alias("median_price"),
+        F.max(F.when(~price, F.col("value"))).alias("median_price_per_sqft"),
+    )
+    months = stored(months)
+    year_before = months.select("zipcode", F.add_months("month", 12).alias("month"), F.col("median_price").alias("_before"))
+    change = F.try_divide(F.col("median_price"), F.col("_before")) - 1
+    return months.join(year_before, keys, "left").select(*keys, "n_sales", "median_price", "median_price_per_sqft", change.alias("price_change"))
+
+
+def home_market_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales and median prices per zipcode, compared with the year before."""
+    return market_report(listings(spark, folder))
+
+
 def home_class_means(spark: SparkSession, folder: str) -> DataFrame:
     """The averaging macro applied twice and stacked: price per square foot
     by zipcode, and zestimate by total rooms, each with a grand-total row."""
@@ -223,12 +250,18 @@ def score_new_houses(spark: SparkSession, clean: DataFrame, new_houses: DataFram
     exported under ``store`` as CSV and returned."""
     fit = ols_fit(clean, "zestimate", MODEL_FIVE)
     coefs = save_table(coefficient_table(spark, fit), f"{store}/coefficients")
-    stored = {r["term"]: r["estimate"] for r in coefs.select("term", "estimate").collect()}
-    scored = score_linear(new_houses.select(*[F.col(c).cast("double") for c in ("yearbuilt", "bedrooms", "bathrooms", "finishedsqft", "lastsoldprice")]), stored)
+    estimates = {r["term"]: r["estimate"] for r in coefs.select("term", "estimate").collect()}
+    scored = score_linear(new_houses.select(*[F.col(c).cast("double") for c in ("yearbuilt", "bedrooms", "bathrooms", "finishedsqft", "lastsoldprice")]), estimates)
     export_table(scored, f"{store}/predictions", "csv")
     return scored
 
 
+def home_zestimate_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates for the houses of ``new_houses``, under a model of the listings."""
+    store = work_dir(spark, "home_zestimate_scoring", folder)
+    return score_new_houses(spark, listings(spark, folder), load_table(spark, folder, "new_houses"), store)
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 CLEAN_LISTINGS_CTE = """
@@ -433,3 +466,14 @@ FROM (
   GROUP BY column_name
 ) m LEFT JOIN qw USING (column_name)
 """
+
+HOME_MARKET_REPORT_SQL = f"""
+WITH {CLEAN_LISTINGS_CTE.strip()},
+m AS (
+  SELECT zipcode, date_trunc('month', lastsolddate)::DATE AS month, count(*)::BIGINT AS n_sales,
+    median(lastsoldprice) AS median_price, median(price_per_square_foot) AS median_price_per_sqft
+  FROM (SELECT DISTINCT * FROM clean) WHERE lastsolddate IS NOT NULL AND lastsoldprice IS NOT NULL GROUP BY ALL
+)
+SELECT m.*, m.median_price / nullif(b.median_price, 0) - 1 AS price_change
+FROM m LEFT JOIN m b ON b.zipcode = m.zipcode AND b.month = m.month - INTERVAL 12 MONTH
+"""

@@ -8,7 +8,7 @@ with the greatest ``loaded_at``, repeats counted once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstat.operators.aggregates import group_mean_decimal, pivot_sum
@@ -16,6 +16,9 @@ from tabstat.operators.ordering import top_k, top_k_per_group
 from tabstat.operators.relational import (
     check_codes,
     current_facts,
+    fact_history,
+    facts_as_of,
+    failing_rows,
     normalized_label,
     search_labels,
     star_enrich,
@@ -90,6 +93,55 @@ def production_facts_load(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(current, f"{out}/current_facts")
 
 
+def production_facts_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every revision of every fact with the period in which it was current,
+    replacing an earlier table.  :func:`production_facts_at` reads it."""
+    history = fact_history(load_table(spark, folder, "production_facts"))
+    return save_table(history, f"{work_dir(spark, 'production_facts_history', folder)}/history")
+
+
+def production_facts_at(spark: SparkSession, folder: str, moment) -> DataFrame:
+    """The facts as they stood at ``moment``, from the stored history, so that a
+    past report can be made again."""
+    return facts_as_of(spark.read.parquet(f"{work_dir(spark, 'production_facts_history', folder)}/history"), moment)
+
+
+def delivery_rules() -> dict[str, Column]:
+    """What makes a delivered fact wrong, once its codes are looked up."""
+    value, flag = F.col("value"), F.col("flag")
+    return {
+        "unknown_area": F.col("known_area").isNull(),
+        "unknown_item": F.col("known_item").isNull(),
+        "unknown_element": F.col("expected_unit").isNull(),
+        "unknown_flag": flag.isNotNull() & F.col("known_flag").isNull(),
+        "wrong_unit": F.col("unit") != F.col("expected_unit"),
+        "missing_unflagged": value.isNull() & (flag.isNull() | (flag != "M")),
+        "negative_value": value < 0,
+    }
+
+
+def production_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures of every delivery rule and their share of all rows, from one pass
+    over the facts.  The failing rows are stored beside it under the name of each
+    rule they fail, for correction."""
+    facts, areas, products, elements = _star(spark, folder)
+    flags = load_table(spark, folder, "flags")
+    known = (
+        facts.join(F.broadcast(areas.select("area_code", F.lit(True).alias("known_area"))), "area_code", "left")
+        .join(products.select("item_code", F.lit(True).alias("known_item")), "item_code", "left")
+        .join(F.broadcast(elements.select("element_code", F.col("unit").alias("expected_unit"))), "element_code", "left")
+        .join(F.broadcast(flags.select("flag", F.lit(True).alias("known_flag"))), "flag", "left")
+    )
+    rules = delivery_rules()
+    out = work_dir(spark, "production_quality_report", folder)
+    failed = save_table(failing_rows(known, rules, "repeated_row").select("rule", "n_failed", *facts.columns), f"{out}/failing_rows")
+    names = spark.createDataFrame([(rule,) for rule in (*rules, "repeated_row")], "rule string")
+    counts = names.join(failed.groupBy("rule").agg(F.sum("n_failed").alias("n_failed")), "rule", "left").fillna(0, ["n_failed"])
+    rows = facts.agg(F.count(F.lit(1)).alias("n_rows"))
+    shared = counts.join(F.broadcast(rows))  # one row
+    return shared.select("rule", "n_failed", F.try_divide(F.col("n_failed").cast("double"), F.col("n_rows").cast("double")).alias("share_failed"))
+
+
 # --- labelled reports -------------------------------------------------------
 
 
@@ -188,6 +240,42 @@ def production_area_item_report(spark: SparkSession, folder: str, area: str = DE
     return spark.sql("SELECT * FROM select_area_and_item(:area, :item)", args={"area": area, "item": item or ""})
 
 
+def reports_by_name(facts: DataFrame, areas: DataFrame, products: DataFrame, elements: DataFrame, requests: DataFrame) -> DataFrame:
+    """The labelled yearly report of every ``requests(area_name, item_name)``.
+
+    A request without data gives one row of NULLs, and one listed twice is answered
+    once.  Names match as in the single report.  The requests are joined to the
+    codes they name and these to the current facts, so the facts are read once for
+    the whole list."""
+    asked = requests.select("area_name", "item_name").distinct()
+    current = current_facts(facts.select("area_code", "item_code", "element_code", "year", "unit", "value", "loaded_at"))
+    current = current.join(F.broadcast(elements.select("element_code", "element")), "element_code")
+    places = F.broadcast(areas.select("area_code", "area", normalized_label("area").alias("_area")))
+    items = products.select("item_code", "item", normalized_label("item").alias("_item"))
+    named = asked.withColumns({"_area": normalized_label("area_name"), "_item": normalized_label("item_name")})
+    report = current.join(places, "area_code").join(items, "item_code")
+    return named.join(report, ["_area", "_item"], "left").select(
+        "area_name", "item_name", "area", "item", "item_code", "year", "element", "value", "unit"
+    )
+
+
+def production_top_countries(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` countries that produce most of each item in each year, with their
+    share of all countries' production.  Aggregates such as World do not count."""
+    facts, areas, _, elements = _star(spark, folder)
+    produced = F.broadcast(elements.where(F.col("element") == "Production").select("element_code"))
+    countries = F.broadcast(areas.where(F.col("m49_code").isNotNull()).select("area_code", "area"))
+    rows = facts.select("area_code", "item_code", "element_code", "year", "value", "loaded_at").join(produced, "element_code", "left_semi")
+    current = current_facts(rows.join(countries, "area_code", "left_semi")).where(F.col("value").isNotNull())
+    each = current.groupBy("item_code", "year", "area_code").agg(F.sum("value").cast("decimal(28,2)").alias("production"))
+    totals = each.groupBy("item_code", "year").agg(F.sum("production").alias("total"))
+    best = top_k_per_group(each, ["item_code", "year"], [F.desc("production"), F.asc("area_code")], k)
+    share = F.try_divide(F.col("production").cast("double"), F.col("total").cast("double"))
+    return best.join(totals, ["item_code", "year"]).join(countries, "area_code").select(
+        "item_code", "year", "rank_no", "area_code", "area", "production", share.alias("share")
+    )
+
+
 def yearly_pivot(facts: DataFrame, areas: DataFrame, products: DataFrame, elements: DataFrame, area: str, item: str) -> DataFrame:
     """One row per year with the three elements side by side, summed over
     all matching item codes."""
@@ -401,3 +489,47 @@ SELECT cur.area_code, cur.item_code, cur.year,
 FROM cur LEFT JOIN elements e ON e.element_code = cur.element_code
 GROUP BY cur.area_code, cur.item_code, cur.year
 """
+
+PRODUCTION_FACTS_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM production_facts)
+SELECT area_code, item_code, element_code, year, (row_number() OVER w)::INT AS version_no, unit, value, flag,
+  loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to, lead(loaded_at) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY area_code, item_code, element_code, year ORDER BY loaded_at)
+"""
+
+_FAILURES = {
+    "unknown_area": "area_code NOT IN (SELECT area_code FROM areas)",
+    "unknown_item": "item_code NOT IN (SELECT item_code FROM products)",
+    "unknown_element": "element_code NOT IN (SELECT element_code FROM elements)",
+    "unknown_flag": "flag NOT IN (SELECT flag FROM flags)",
+    "wrong_unit": "EXISTS (FROM elements e WHERE e.element_code = f.element_code AND e.unit <> f.unit)",
+    "missing_unflagged": "value IS NULL AND flag IS DISTINCT FROM 'M'",
+    "negative_value": "value < 0",
+}
+
+PRODUCTION_QUALITY_REPORT_SQL = "SELECT rule, n_failed, n_failed / nullif((SELECT count(*) FROM production_facts), 0) AS share_failed FROM (" + " UNION ALL ".join(
+    [f"SELECT '{rule}' AS rule, count(*)::BIGINT AS n_failed FROM production_facts f WHERE {failure}" for rule, failure in _FAILURES.items()]
+    + ["SELECT 'repeated_row', (SELECT count(*) FROM production_facts) - (SELECT count(*) FROM (SELECT DISTINCT * FROM production_facts))"]
+) + ")"
+
+PRODUCTION_TOP_COUNTRIES_SQL = f"""
+WITH {CURRENT_FACTS_CTE.strip()},
+p AS (
+  SELECT item_code, year, a.area_code, a.area, sum(value)::DECIMAL(28,2) AS production
+  FROM cur JOIN areas a USING (area_code) JOIN elements e USING (element_code)
+  WHERE e.element = 'Production' AND a.m49_code IS NOT NULL AND value IS NOT NULL GROUP BY ALL
+)
+SELECT item_code, year, row_number() OVER (w ORDER BY production DESC, area_code)::INT AS rank_no, area_code, area, production,
+  production::DOUBLE / nullif(sum(production) OVER w, 0)::DOUBLE AS share
+FROM p WINDOW w AS (PARTITION BY item_code, year) QUALIFY rank_no <= 5
+"""
+
+PRODUCTION_REPORTS_BY_NAME_SQL = f"""
+WITH {CURRENT_FACTS_CTE.strip()},
+asked AS (SELECT DISTINCT lower(rtrim(area)) AS area_name, lower(rtrim(item)) AS item_name FROM areas, products),
+r AS (
+  SELECT lower(rtrim(area)) AS area_name, lower(rtrim(item)) AS item_name, area, item, item_code, year, element, value, cur.unit
+  FROM cur JOIN areas USING (area_code) JOIN products USING (item_code) JOIN elements USING (element_code)
+)
+SELECT area_name, item_name, area, item, item_code, year, element, value, unit FROM asked LEFT JOIN r USING (area_name, item_name)
+"""
