@@ -29,7 +29,7 @@ from tabstat.operators.stats import (
     quantiles_averaged,
 )
 from tabstat.session import stored, work_dir
-from tabstat.sources.files import export_table, save_table
+from tabstat.sources.files import export_table, read_quoted_csv, save_table
 from tabstat.sources.tables import load_table
 
 PRICE_COLUMNS = ("lastsoldprice", "zestimate")
@@ -47,6 +47,11 @@ CORRELATED_COLUMNS = (
 )
 MODEL_THREE = ("lastsoldprice", "finishedsqft", "bathrooms")
 MODEL_FIVE = ("lastsoldprice", "finishedsqft", "bathrooms", "bedrooms", "yearbuilt")
+LISTING_EXPORT = (
+    "address string, info string, z_address string, bathrooms double, bedrooms double, finishedsqft double, lastsolddate string, "
+    "lastsoldprice double, latitude double, longitude double, neighborhood string, totalrooms double, usecode string, "
+    "yearbuilt double, zestimate double, zipcode int, zpid bigint"
+)
 PROFILE_PERCENTS = (0, 1, 5, 10, 25, 50, 75, 90, 95, 99, 100)
 CLEAN_COLUMNS = (
     "zpid", "bathrooms", "bedrooms", "finishedsqft", "lastsolddate", "lastsoldprice", "totalrooms", "usecode",
@@ -63,6 +68,19 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     return out.select(*CLEAN_COLUMNS)
 
 
+def load_listing_export(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """Load a listing export from quoted, comma-separated text at ``path``.
+
+    Sound records replace the table ``<store>/listings``, which is returned; empty
+    text becomes NULL.  Damaged records (too many or too few fields, a number that is
+    none) go to ``<store>/damaged`` with their original text."""
+    records = stored(read_quoted_csv(spark, path, LISTING_EXPORT, damaged="record"))
+    save_table(records.where(F.col("record").isNotNull()).select("record"), f"{store}/damaged")
+    sound = records.where(F.col("record").isNull()).drop("record")
+    texts = [f.name for f in sound.schema if f.dataType.typeName() == "string"]
+    return save_table(sound.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts}), f"{store}/listings")
+
+
 def listings(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned listings read from ``folder``."""
     return clean_listings(load_table(spark, folder, "home_listings"))

@@ -523,13 +523,3 @@ SELECT item_code, year, row_number() OVER (w ORDER BY production DESC, area_code
   production::DOUBLE / nullif(sum(production) OVER w, 0)::DOUBLE AS share
 FROM p WINDOW w AS (PARTITION BY item_code, year) QUALIFY rank_no <= 5
 """
-
-PRODUCTION_REPORTS_BY_NAME_SQL = f"""
-WITH {CURRENT_FACTS_CTE.strip()},
-asked AS (SELECT DISTINCT lower(rtrim(area)) AS area_name, lower(rtrim(item)) AS item_name FROM areas, products),
-r AS (
-  SELECT lower(rtrim(area)) AS area_name, lower(rtrim(item)) AS item_name, area, item, item_code, year, element, value, cur.unit
-  FROM cur JOIN areas USING (area_code) JOIN products USING (item_code) JOIN elements USING (element_code)
-)
-SELECT area_name, item_name, area, item, item_code, year, element, value, unit FROM asked LEFT JOIN r USING (area_name, item_name)
-"""

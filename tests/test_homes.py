@@ -24,6 +24,7 @@ CASES = [
     ("home_price_moments", H.HOME_PRICE_MOMENTS_SQL),
     ("home_price_box_stats", H.HOME_PRICE_BOX_STATS_SQL),
     ("home_scatter_matrix", H.HOME_SCATTER_MATRIX_SQL),
+    ("home_market_report", H.HOME_MARKET_REPORT_SQL),
 ]
 
 
@@ -154,3 +155,26 @@ def test_moments_worked_example(spark):
     assert r["skewness"] == pytest.approx(1.73041, abs=1e-5)
     assert r["kurtosis"] == pytest.approx(3.11246, abs=1e-5)
     assert r["iqr"] == pytest.approx(20.5 - 2.5)
+
+
+def test_new_houses_are_scored_by_column_name(spark, sf01):
+    con = duck(sf01)
+    columns = ["lastsoldprice", "finishedsqft", "bathrooms", "bedrooms", "yearbuilt"]
+    known = con.execute(f"SELECT zestimate, {', '.join(columns)} FROM home_listings").df().dropna().to_numpy(float)
+    beta = np.linalg.lstsq(np.column_stack([np.ones(len(known)), known[:, 1:]]), known[:, 0], rcond=None)[0]
+    scored = H.home_zestimate_scoring(spark, sf01).toPandas()
+    assert len(scored) == spark.read.parquet(f"{sf01}/new_houses.parquet").count()
+    assert np.allclose(scored.predicted, beta[0] + scored[columns].to_numpy() @ beta[1:], rtol=1e-6, equal_nan=True)
+
+
+def test_damaged_records_are_set_aside_with_their_text(spark, tmp_path):
+    """The export is made up: sound records with commas, quotes and a line break, and three damaged ones."""
+    sound = ['"1 A St, ""rear"""', '"x\ny"', '""', "1.5", "", "900", "13/45/2015", "1e5", "1", "2", '" N "', "", '"House"', "1950", "", "40817", "7"]
+    damaged = [sound[:-1], [*sound, "8"], [*sound[:3], "n/a", *sound[4:]]]
+    header = ",".join(f.split()[0] for f in H.LISTING_EXPORT.split(", "))
+    (tmp_path / "export.csv").write_text("\n".join([header, *(",".join(r) for r in [sound, *damaged, sound])]) + "\n")
+    got = H.load_listing_export(spark, str(tmp_path / "export.csv"), str(tmp_path / "store")).collect()
+    want = ('1 A St, "rear"', "x\ny", None, 1.5, None, 900.0, "13/45/2015", 1e5, 1.0, 2.0, " N ", None, "House", 1950.0, None, 40817, 7)
+    assert list(map(tuple, got)) == [want, want]
+    kept = [r["record"].rstrip("\n") for r in spark.read.parquet(str(tmp_path / "store" / "damaged")).collect()]
+    assert sorted(kept) == sorted(",".join(r) for r in damaged)

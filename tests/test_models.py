@@ -188,3 +188,14 @@ def test_projection_matches_numpy(spark, folder):
     pcs = Z @ v
     assert np.allclose(np.sort(got.pc1.to_numpy()), np.sort(pcs[:, 0]), atol=1e-8)
     assert np.allclose(np.sort(got.pc2.to_numpy()), np.sort(pcs[:, 1]), atol=1e-8)
+
+
+def test_unknown_areas_are_predicted_better_than_by_the_usual_type(spark, folder):
+    rows = C.cover_unknown_area_test(spark, folder).collect()
+    con = duck(folder)
+    assert {r["wilderness_area"]: r["n_plots"] for r in rows} == dict(con.execute("SELECT wilderness_area, count(*) FROM cover_plots GROUP BY 1").fetchall())
+    total = sum(r["n_plots"] for r in rows)
+    assert all(r["n_train"] == total - r["n_plots"] for r in rows)
+    assert sum(r["accuracy"] * r["n_plots"] for r in rows) > sum(r["baseline"] * r["n_plots"] for r in rows)
+    one = C.unknown_area_test(C.plots(spark, folder).where(F.col("wilderness_area") == rows[0]["wilderness_area"])).collect()
+    assert [tuple(r)[2:] for r in one] == [(0, None, None)]

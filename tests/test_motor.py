@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sqlcheck import assert_matches_sql, duck
 from tabstat.plans import motor as M
@@ -75,3 +76,40 @@ def test_knn_compare_counts(spark, sf001):
         assert r["neg_neg"] + r["neg_pos"] + r["pos_neg"] + r["pos_pos"] == r["n_test"]
         assert r["accuracy"] == pytest.approx((r["neg_neg"] + r["pos_pos"]) / r["n_test"])
     assert sorted(r["rank_no"] for r in rows.values()) == [1, 2, 3]
+
+
+def test_residual_quartiles_match_numpy(spark, odd):
+    models = {"a": list(M.MODEL_A), "b": list(M.MODEL_B), "c": [*M.MODEL_C, "stator_yoke"]}
+    table = duck(odd).execute("SELECT * FROM motor_readings").df()
+    table["stator_yoke"] = (table["stator_yoke"] == "Positive").astype(float)
+    for r in M.motor_pm_ols_residuals(spark, odd).collect():
+        rows = table[["pm", *models[r["model"]]]].dropna().to_numpy(float)
+        x = np.column_stack([np.ones(len(rows)), rows[:, 1:]])
+        left = rows[:, 0] - x @ np.linalg.lstsq(x, rows[:, 0], rcond=None)[0]
+        assert r["n"] == len(rows)
+        assert tuple(r)[2:] == pytest.approx(np.percentile(left, [0, 25, 50, 75, 100]), abs=1e-8)
+    none = M.pm_residual_quartiles(M.readings(spark, odd).limit(0)).collect()
+    assert sorted(map(tuple, none)) == [(m, 0, None, None, None, None, None) for m in "abc"]
+
+
+def test_repair_follows_the_line_between_neighbours(spark, odd, many_ranges):
+    """One session spans many ranges, with gaps longer than a range."""
+    from tabstat.operators.ordering import fill_between
+
+    rng = np.random.default_rng(8)
+    values = np.where(rng.random(3000) < 0.7, np.nan, rng.normal(size=3000))
+    values[1000:1900] = np.nan
+    rows = [(1, 3 * i, None if np.isnan(v) else float(v), None) for i, v in enumerate(values)] + [(None, 1, None, 5.0), (None, 2, 4.0, None)]
+    got = fill_between(spark.createDataFrame(rows, "g int, i int, a double, b double"), ["g"], ["i"], ["a", "b"]).orderBy("g", "i").collect()
+    assert [tuple(r) for r in got[:2]] == [(None, 1, 4.0, 5.0, 1), (None, 2, 4.0, 5.0, 1)]
+    known = np.flatnonzero(~np.isnan(values))
+    assert [r["a"] for r in got[2:]] == pytest.approx(np.interp(np.arange(3000), known, values[known]))
+    assert [r["n_filled"] for r in got[2:]] == np.isnan(values).astype(int).tolist() and all(r["b"] is None for r in got[2:])
+    repaired = M.motor_readings_repair(spark, odd)
+    assert repaired.count() == M.readings(spark, odd).count() and repaired.dropna().count() == repaired.dropna(subset=["reading_id"]).count()
+
+
+def test_constant_feature_leaves_the_votes_to_the_others(spark, sf001):
+    rows = M.readings(spark, sf001)
+    without = M.yoke_knn(rows, ("pm", "ambient")).collect()
+    assert sorted(M.yoke_knn(rows.withColumn("coolant", F.lit(1.0)), ("pm", "ambient", "coolant")).collect()) == sorted(without)

@@ -17,6 +17,7 @@ CASES = [
     ("price_best_series", P.PRICE_BEST_SERIES_SQL),
     ("price_final_histogram", P.PRICE_FINAL_HISTOGRAM_SQL),
     ("price_final_percentiles", P.PRICE_FINAL_PERCENTILES_SQL),
+    ("price_risk_report", P.PRICE_RISK_REPORT_SQL),
 ]
 
 
@@ -57,3 +58,12 @@ def test_paths_partition_invariant(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_deepest_fall_example(spark):
+    from tabstat.operators.series import deepest_fall
+
+    paths = {1: (100.0, 120.0, 90.0, 130.0, 117.0), 2: (5.0, 5.0, 6.0), 3: (0.0, 0.0)}
+    rows = [(i, "A", t, p) for i, path in paths.items() for t, p in enumerate(path)]
+    got = deepest_fall(spark.createDataFrame(rows, "series_id long, scenario string, step int, price double")).collect()
+    assert {r["series_id"]: r["max_drawdown"] for r in got} == {1: 0.25, 2: 0.0, 3: None}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ CASES = [
     ("production_bottom_yield_years", P.PRODUCTION_BOTTOM_YIELD_YEARS_SQL),
     ("production_average_by_item", P.PRODUCTION_AVERAGE_BY_ITEM_SQL),
     ("production_element_pivot_all", P.PRODUCTION_ELEMENT_PIVOT_ALL_SQL),
+    ("production_facts_history", P.PRODUCTION_FACTS_HISTORY_SQL),
+    ("production_quality_report", P.PRODUCTION_QUALITY_REPORT_SQL),
+    ("production_top_countries", P.PRODUCTION_TOP_COUNTRIES_SQL),
 ]
 
 
@@ -73,3 +78,32 @@ def test_pivot_all_agrees_with_single_report(spark, sf01):
     allp = P.production_element_pivot_all(spark, sf01).where((F.col("area_code") == 9001) & F.col("item_code").isin(codes))
     if len(codes) == 1:
         assert sorted(one.collect()) == sorted(allp.drop("area_code", "item_code").collect())
+
+
+def test_past_facts_equal_a_load_of_what_had_arrived(spark, odd):
+    P.production_facts_history(spark, odd)
+    moment = datetime(2024, 11, 3, 12)
+    facts = P.load_table(spark, odd, "production_facts")
+    arrived = P.current_facts(facts.where(F.col("loaded_at") <= F.lit(moment).cast("timestamp_ntz")))
+    columns = [c for c in facts.columns if c != "loaded_at"]
+    past = P.production_facts_at(spark, odd, moment)
+    assert 0 < past.count() < facts.count()
+    assert sorted(past.select(columns).collect(), key=repr) == sorted(arrived.select(columns).collect(), key=repr)
+
+
+def test_failing_rows_stand_under_every_rule_they_fail(spark):
+    rows = spark.createDataFrame([(1, -5), (1, -5), (1, -5), (2, None), (None, 3), (None, 3)], "a int, b int")
+    rules = {"negative": F.col("b") < 0, "odd": F.col("a") % 2 == 1, "never": F.lit(False)}
+    failed = {(r["rule"], r["a"], r["b"]): r["n_failed"] for r in P.failing_rows(rows, rules, "repeated").collect()}
+    assert failed == {("negative", 1, -5): 3, ("odd", 1, -5): 3, ("repeated", 1, -5): 2, ("repeated", None, 3): 1}
+
+
+def test_list_of_names_equals_the_single_reports(spark, odd):
+    star = P._star(spark, odd)
+    names = [(a, P.busiest_item(*star[:3], "World")) for a in ("WORLD ", "world")] + [("World", "no such item"), ("nowhere", "apples")]
+    got = P.reports_by_name(*star, spark.createDataFrame([*names, names[0]], "area_name string, item_name string"))
+    want = []
+    for area, item in names:
+        rows = [tuple(r) for r in P.production_area_item_report(spark, odd, area, item).select("area", "item", "item_code", "year", "element", "value", "unit").collect()]
+        want += [(area, item, *r) for r in rows or [(None,) * 7]]
+    assert len(want) > 10 and sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
