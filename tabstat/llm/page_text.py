@@ -20,25 +20,31 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabstat.llm.storage import join_by_size, stored
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea|iframe|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(script|style|textarea|iframe|title|annotation)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^'\">]|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/][^>]*+>",
     re.S | re.I,
 )
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?(?=[\s/]|\Z)""", re.I)
+# Read one after the other from the start of a tag, so that no value is taken for a name.
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 
 # Elements that hold other blocks, and elements that are one block of text.
-CONTAINERS = frozenset("html body div section article main aside nav header footer form table tbody thead tfoot tr ul ol dl menu blockquote figure details dialog fieldset button center select noscript template svg math object".split())
+CONTAINERS = frozenset("html body div section article main aside nav header footer form table tbody thead tfoot tr ul ol dl menu blockquote figure details dialog fieldset button center select noscript template svg object".split())
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre address caption figcaption summary legend hr option".split())
 # Elements and class words that mark what surrounds an article.
-SURROUNDINGS = frozenset("nav footer aside menu dialog button select noscript template svg math object".split())
+SURROUNDINGS = frozenset("nav footer aside menu dialog button select noscript template svg object".split())
 SURROUNDING_WORDS = frozenset(
     "nav navbar navigation menu footer sidebar notice notices cookie cookies consent banner ad ads advert adverts advertisement sponsor sponsored "
     "promo comment comments reply replies respond disqus share sharing social related newsletter subscribe subscription breadcrumb breadcrumbs "
     "pagination pager popup modal overlay login signup search widget toolbar complementary contentinfo alert".split()
 )
+# Words beside them in the name of such an element.  Inside an article, any other word makes an id the anchor of a section.
+PLACE_WORDS = frozenset("area bar block box container content form group header inner item items left link links list main outer panel post posts right section slot thread top bottom unit wrap wrapper".split())
+ANCHORLESS = SURROUNDING_WORDS | PLACE_WORDS
 WRAPPERS = frozenset("form fieldset".split())  # surroundings, unless they are around the article
 PARTS = frozenset("ul ol dl table thead tbody tfoot tr blockquote figure details center".split())  # parts of an article, never all of it
 NEARLY_ALL = 0.95  # share of a page's text from which any element is more than its surroundings
@@ -58,7 +64,9 @@ def _attributes(tag: str, raw: str, in_article: bool) -> tuple[str, bool, bool]:
         if name == "class":
             label = ".".join([tag, *re.sub(r"\d+", "#", value).split()])
         if name in ("class", "id", "role"):
-            words += re.split(r"[^a-z]+", value)
+            named = re.findall(r"[a-z]+", value)
+            if name != "id" or not in_article or ANCHORLESS.issuperset(named):
+                words += named
         elif name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
             drop = True
     if tag not in ("html", "body", "main"):
@@ -210,4 +218,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows stay repeated; a missing address makes a host of its own; further
     columns are ignored."""
     keyed = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    return keyed.join(host_paths(pages), "host", "left").select("page_id", "url", "html", "path").mapInPandas(_texts, "page_id long, url string, text string, n_chars long")
+    # Only the short paths travel; the pages stay where they were read.
+    return join_by_size(keyed, stored(host_paths(pages)), "host", "left").select("page_id", "url", "html", "path").mapInPandas(_texts, "page_id long, url string, text string, n_chars long")

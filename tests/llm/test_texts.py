@@ -195,6 +195,25 @@ def main_text(page, path=None):
     return page_text.text_below(blocks, path or page_text.best_container(blocks)[0])
 
 
+@pytest.mark.parametrize("inner, text", [
+    ("<section id='search-methods'><p>Inner</p></section>", "Inner"),
+    ("<div data-id='comment'><p>Inner</p></div>", "Inner"),
+    ("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x{=}2</annotation></math> holds", "so x=2 holds"),
+    ("<div id='comments'><p>Inner</p></div><div class='ad-slot'><p>Buy</p></div>", ""),
+])
+def test_main_text_keeps_sections_and_formulas(inner, text):
+    page = f"<body><article data-title='The hidden valley'><h1>Head</h1><p>lead</p>{inner}</article></body>"
+    assert main_text(page) == "\n".join(filter(None, ["Head", "lead", text]))
+
+
+def test_main_text_of_odd_tables(spark):
+    rows = [(1, "https://h.example/1", "<p>plain", "a", "b", 5)] * 2 + [(None, None, "<p>x", None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string, path string, text long")
+    got = page_text.extract_main_text(pages)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted([(1, "https://h.example/1", "plain", 5)] * 2 + [(None, None, "x", 1)], key=repr)
+    assert page_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_main_text_keeps_the_whole_article():
     long = "word " * 60
     for inner in (f"<div class=content><p>{long}</p></div>", f"<ul><li>{long}</ul>", f"<blockquote>{long}</blockquote>"):
