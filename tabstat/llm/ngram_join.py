@@ -39,6 +39,7 @@ BLOCK = 400  # texts that one search holds besides the hubs
 HUBS = 100
 CLASS_SIZE = 8  # least mean n-grams of a class; smaller ones would be shared by chance
 MISSED = 1e-6  # most odds of missing a link at the threshold where the size of classes rules out the guarantee
+FIRST_CLASSES = 4  # classes by which each text is tied to one other before the rest are looked at
 FINE_SIZE = 10  # mean n-grams of the larger classes, up to the spread of sizes that can be linked
 FINE_TRIES = 320  # larger classes tried; a link at the threshold is missed with odds below 1e-6
 
@@ -234,12 +235,23 @@ def _links(texts: DataFrame, cells: DataFrame, words: int, percent: int) -> Data
     return stored(rows.groupBy("area", "block").applyInPandas(_search(words, percent), "a long, b long"))
 
 
+def _tied(own: DataFrame) -> DataFrame:
+    """``(a, b)``: rows of ``own(a, class)`` tied to the least ``a`` of each class that several share."""
+    shared = own.groupBy("class").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b <> last").drop("last")
+    return join_by_size(own, stored(shared), "class").where("a <> b").select("a", "b")
+
+
 def _neighbourhoods(described: DataFrame) -> DataFrame:
-    """``(doc_id, area)``: texts of ``described(doc_id, classes)`` that agree on a class, directly or through others."""
-    own = described.select("doc_id", F.explode("classes").alias("class"))
-    shared = own.groupBy("class").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub <> last").drop("last")
-    near = join_by_size(own, stored(shared), "class").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    return stored(connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("area")))
+    """``(doc_id, area)``: texts of ``described(doc_id, classes)`` that agree on a class, directly or through others.
+
+    Near copies agree on most classes.  So each text is first tied to one other by
+    a few classes and then stands under that one's number, and the remaining
+    classes tie the few numbers left, not every text again."""
+    few = described.select(F.col("doc_id").alias("a"), F.explode(F.slice("classes", 1, FIRST_CLASSES)).alias("class"))
+    first = stored(_tied(few).groupBy("a").agg(F.min("b").alias("b")))
+    named = join_by_size(described.withColumnRenamed("doc_id", "a"), first, "a", "left").select(F.coalesce("b", "a").alias("a"), F.explode("classes").alias("class"))
+    ties = first.union(_tied(named).distinct())
+    return stored(connected_components(ties).select(F.col("node").alias("doc_id"), F.col("component").alias("area")))
 
 
 def similar_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

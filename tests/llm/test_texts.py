@@ -86,7 +86,8 @@ def test_components_match_all_pairs(spark, docs, none, monkeypatch, block, words
     monkeypatch.setattr(ngram_join, "HUBS", 2)
     base = [f"w{i}" for i in range(130)]
     chain = [(1000 + i, " ".join([*base[2 * i :], *(f"n{j}" for j in range(2 * i))])) for i in range(24)]
-    rows = docs.select("doc_id", "text").union(spark.createDataFrame(chain, "doc_id long, text string"))
+    near = [(2000 + i, " ".join(["near", *base[:i], f"m{i}", *base[i + 1 :]])) for i in range(40)]  # a large group of near copies
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame(chain + near, "doc_id long, text string"))
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.similar_components(rows, words, percent).collect()}
     assert got == components(rows, words, percent)
     if block == 400:
