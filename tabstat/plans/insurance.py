@@ -64,10 +64,10 @@ ALL_COLUMNS = ("policy_id", "age", "sex", "bmi", "children", "smoker", "region",
 SEED = 1
 KMEANS_STARTS = 25
 CURVE_STARTS = (1, 2, 3)
-TREE_DEPTH = 10
+TREE_DEPTH = 30  # the most that Spark allows; leaf size and gain end the growth
 MIN_LEAF_ROWS = 5
 FOREST_TREES = 500
-FOREST_DEPTH = 10
+FOREST_DEPTH = 30
 PRUNED_LEAVES = 6
 CV_FOLDS = 10
 GAP_REFERENCES = 5

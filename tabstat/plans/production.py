@@ -8,7 +8,7 @@ with the greatest ``loaded_at``, repeats counted once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabstat.operators.aggregates import group_mean_decimal, pivot_sum
@@ -276,6 +276,57 @@ def production_top_countries(spark: SparkSession, folder: str, k: int = 5) -> Da
     )
 
 
+def production_world_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published World figure beside the sum of the countries' own figures,
+    to find totals that do not add up.  Yields cannot be summed and are left out."""
+    facts, areas, _, elements = _star(spark, folder)
+    world = F.col("area") == DEFAULT_AREA
+    sides = areas.where(world | F.col("m49_code").isNotNull()).select("area_code", world.alias("world"))
+    summable = F.broadcast(elements.where(F.col("element") != "Yield").select("element_code", "element"))
+    current = current_facts(facts.select("area_code", "item_code", "element_code", "year", "value", "loaded_at"))
+    rows = current.join(F.broadcast(sides), "area_code").join(summable, "element_code")
+    value, own = F.col("value"), ~F.col("world")
+    sums = rows.groupBy("item_code", "element_code", "element", "year").agg(
+        F.sum(F.when(F.col("world"), value)).alias("world_value"),
+        F.sum(F.when(own, value)).alias("countries_value"),
+        F.count_if(own & value.isNotNull()).alias("n_countries"),
+        F.count_if(own & value.isNull()).alias("n_missing"),
+    )
+    money = "decimal(28,2)"
+    return sums.select(
+        "item_code", "element_code", "element", "year", F.col("world_value").cast(money), F.col("countries_value").cast(money),
+        "n_countries", "n_missing", (F.col("countries_value") - F.col("world_value")).cast(money).alias("difference"),
+    )
+
+
+def _line_at(x: Column, kept: Column, at: Column) -> Column:
+    """Value at ``at`` of the least-squares line of ``value`` on ``x`` through the ``kept`` rows; NULL below two."""
+    xs, ys = F.when(kept, x), F.when(kept, F.col("value").cast("double"))
+    line = F.regr_intercept(ys, xs) + F.regr_slope(ys, xs) * at
+    return F.when(F.count(xs) > 1, line)
+
+
+def production_next_year_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next year's production of every item in every area on the straight line
+    through its past, and the latest known year on the line through the years before,
+    as a test of the method."""
+    facts, _, _, elements = _star(spark, folder)
+    produced = F.broadcast(elements.where(F.col("element") == "Production").select("element_code"))
+    rows = facts.select("area_code", "item_code", "element_code", "year", "value", "loaded_at").join(produced, "element_code", "left_semi")
+    keys = ["area_code", "item_code"]
+    # A pair has one row per year, so its years fit in one window.
+    years = current_facts(rows, cluster_by=keys).where(F.col("value").isNotNull()).groupBy(*keys, "year").agg(F.sum("value").alias("value"))
+    since = F.col("year") - F.max("year").over(Window.partitionBy(*keys))  # small numbers keep the sums exact
+    dated = years.withColumn("since", since.cast("double"))
+    return dated.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("int").alias("n_years"),
+        F.max("year").alias("last_year"),
+        F.max_by("value", "year").cast("decimal(28,2)").alias("last_value"),
+        _line_at(F.col("since"), F.col("since") < 0, F.lit(0.0)).alias("last_forecast"),
+        _line_at(F.col("since"), F.lit(True), F.lit(1.0)).alias("next_forecast"),
+    )
+
+
 def yearly_pivot(facts: DataFrame, areas: DataFrame, products: DataFrame, elements: DataFrame, area: str, item: str) -> DataFrame:
     """One row per year with the three elements side by side, summed over
     all matching item codes."""
@@ -523,3 +574,28 @@ SELECT item_code, year, row_number() OVER (w ORDER BY production DESC, area_code
   production::DOUBLE / nullif(sum(production) OVER w, 0)::DOUBLE AS share
 FROM p WINDOW w AS (PARTITION BY item_code, year) QUALIFY rank_no <= 5
 """
+
+PRODUCTION_WORLD_CHECK_SQL = f"""
+WITH {CURRENT_FACTS_CTE.strip()},
+s AS (
+  SELECT item_code, element_code, element, year,
+    sum(value) FILTER (WHERE area = 'World') AS world_value, sum(value) FILTER (WHERE area <> 'World') AS countries_value,
+    count(value) FILTER (WHERE area <> 'World') AS n_countries, count(*) FILTER (WHERE area <> 'World' AND value IS NULL) AS n_missing
+  FROM cur JOIN areas USING (area_code) JOIN elements USING (element_code)
+  WHERE element <> 'Yield' AND (area = 'World' OR m49_code IS NOT NULL) GROUP BY ALL
+)
+SELECT *, countries_value - world_value AS difference FROM s
+"""
+
+PRODUCTION_NEXT_YEAR_FORECAST_SQL = f"""
+WITH {CURRENT_FACTS_CTE.strip()},
+y AS (
+  SELECT area_code, item_code, year, sum(value) AS value FROM cur JOIN elements USING (element_code)
+  WHERE element = 'Production' AND value IS NOT NULL GROUP BY ALL
+),
+d AS (SELECT *, year - max(year) OVER (PARTITION BY area_code, item_code) AS since FROM y)
+SELECT area_code, item_code, count(*)::INT AS n_years, max(year) AS last_year, arg_max(value, year) AS last_value,
+  CASE WHEN count(*) > 2 THEN regr_intercept(value::DOUBLE, since) FILTER (WHERE since < 0) END AS last_forecast,
+  CASE WHEN count(*) > 1 THEN regr_intercept(value::DOUBLE, since) + regr_slope(value::DOUBLE, since) END AS next_forecast
+FROM d GROUP BY area_code, item_code
+"""

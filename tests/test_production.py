@@ -23,6 +23,8 @@ CASES = [
     ("production_element_pivot_all", P.PRODUCTION_ELEMENT_PIVOT_ALL_SQL),
     ("production_facts_history", P.PRODUCTION_FACTS_HISTORY_SQL),
     ("production_quality_report", P.PRODUCTION_QUALITY_REPORT_SQL),
+    ("production_world_check", P.PRODUCTION_WORLD_CHECK_SQL),
+    ("production_next_year_forecast", P.PRODUCTION_NEXT_YEAR_FORECAST_SQL),
     ("production_top_countries", P.PRODUCTION_TOP_COUNTRIES_SQL),
 ]
 
