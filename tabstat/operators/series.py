@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabstat.functions.scalars import round_half_even
+from tabstat.functions.scalars import normal_cdf, round_half_even
 from tabstat.operators.ordering import top_k_per_group
 
 SERIES_KEY = ("series_id", "scenario")
@@ -82,6 +82,32 @@ def deepest_fall(prices: DataFrame) -> DataFrame:
     return fallen.groupBy(*SERIES_KEY).agg(F.when(F.min_by("price", "step") > 0, F.max("_fall")).alias("max_drawdown"))
 
 
+def outlook(returns: DataFrame, starts: DataFrame, rise: float = 1.25, fall: float = 1.2, days: int = 252, strike: float = 1.125, call_days: int = 150) -> DataFrame:
+    """Exact chances of each series' price when its days to come are independent
+    and normal with the mean and deviation of its own log returns.
+
+    ``prob_above`` and ``prob_below``: the price after ``days`` is above ``rise``
+    times the last one, or below it divided by ``fall``.  ``call_payoff``: mean payoff
+    after ``call_days`` of a call at ``strike`` times the last price, not discounted.
+    They are NULL below two returns or for a price that is not above 0."""
+    own = clean_returns(returns).groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias("_n"), F.avg("log_return").alias("_m"), F.stddev_samp("log_return").alias("_s"))
+    last = series_outcomes(returns, starts).select(*SERIES_KEY, F.col("final_price").alias("last_price"))
+
+    def exceeds(n: int, level: float, shift: Column = F.lit(0.0)) -> Column:
+        """Odds that the log price has risen by more than ``ln(level)`` after ``n`` days."""
+        above = F.col("_m") * n + shift - F.log(F.lit(level))
+        return F.when(F.col("_s") > 0, normal_cdf(above / (F.col("_s") * F.sqrt(F.lit(float(n)))))).otherwise((above > 0).cast("double"))
+
+    variance = F.col("_s") * F.col("_s") * call_days
+    payoff = F.col("last_price") * (F.exp(F.col("_m") * call_days + variance / 2) * exceeds(call_days, strike, variance) - strike * exceeds(call_days, strike))
+    below = F.when(F.col("_s") > 0, 1 - exceeds(days, 1 / fall)).otherwise((F.col("_m") * days < -F.log(F.lit(fall))).cast("double"))
+    known = (F.col("_n") > 1) & (F.col("last_price") > 0)
+    return last.join(own, list(SERIES_KEY), "left").select(
+        *SERIES_KEY, "last_price",
+        F.when(known, exceeds(days, rise)).alias("prob_above"), F.when(known, below).alias("prob_below"), F.when(known, payoff).alias("call_payoff"),
+    )
+
+
 def annualized_yield(prices: DataFrame, periods: int = 252) -> DataFrame:
     """Per series, ``round(ln(last / first) * periods / (n - 1), 4)`` over a
     price table ``(series_id, scenario, step, price)``; NULL when n is 1."""

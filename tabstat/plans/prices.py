@@ -17,6 +17,7 @@ from tabstat.operators.series import (
     compound_prices,
     deepest_fall,
     expected_call_payoff,
+    outlook,
     paired_win_rate,
     return_volatility,
     scenario_yields,
@@ -40,6 +41,11 @@ def price_paths(spark: SparkSession, folder: str) -> DataFrame:
     return compound_prices(*_inputs(spark, folder))
 
 
+def price_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Chances of a strong rise or fall of every series within a year, and a call's expected payoff."""
+    return outlook(*_inputs(spark, folder))
+
+
 def price_risk_report(spark: SparkSession, folder: str) -> DataFrame:
     """Annual volatility and deepest fall from an earlier peak of every series."""
     returns, starts = _inputs(spark, folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from sqlcheck import assert_matches_sql
@@ -67,3 +69,19 @@ def test_deepest_fall_example(spark):
     rows = [(i, "A", t, p) for i, path in paths.items() for t, p in enumerate(path)]
     got = deepest_fall(spark.createDataFrame(rows, "series_id long, scenario string, step int, price double")).collect()
     assert {r["series_id"]: r["max_drawdown"] for r in got} == {1: 0.25, 2: 0.0, 3: None}
+
+
+def test_outlook_example(spark):
+    """Two returns with the example's mean and deviation; certain, short and worthless series."""
+    from tabstat.operators.series import outlook
+
+    mean, spread = 0.11 / 252, 0.4 / 252**0.5 / 2**0.5
+    paths = {1: (mean - spread, mean + spread), 2: (0.001, 0.001), 3: (0.5,), 4: (0.1, 0.2), 5: ()}
+    rows = [(i, "A", t + 1, r) for i, path in paths.items() for t, r in enumerate(path)]
+    returns = spark.createDataFrame(rows, "series_id long, scenario string, step int, log_return double")
+    start = {1: 200 / math.exp(2 * mean), 4: 0.0}
+    starts = spark.createDataFrame([(i, "A", start.get(i, 100.0)) for i in paths], "series_id long, scenario string, start_price double")
+    got = {r["series_id"]: tuple(r)[2:] for r in outlook(returns, starts).collect()}
+    assert got[1] == pytest.approx((200.0, 0.3886, 0.2324, 27.0041), abs=5e-5)
+    assert got[2] == pytest.approx((100.2, 1.0, 0.0, 100.2 * (math.exp(0.15) - 1.125)))
+    assert [got[i][1:] for i in (3, 4, 5)] == [(None, None, None)] * 3
