@@ -115,11 +115,16 @@ def _clear(data: bytes) -> str | None:
     """The text that ``data`` is, through compressed data if need be."""
     while (clear := _inflate(data)) is not None and clear != data:
         data = clear
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text) else None
+    # Text of two bytes a character has zeros beside its ASCII letters, before or behind them.
+    wide = "utf-16-be" if data[::2].count(0) > data[1::2].count(0) else "utf-16-le"
+    for encoding in ("utf-8", wide) if 0 in data else ("utf-8",):
+        try:
+            text = data.decode(encoding).removeprefix("\ufeff")
+        except UnicodeDecodeError:
+            continue
+        if text and sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text):
+            return text
+    return None
 
 
 def _decode(run: str) -> str | None:

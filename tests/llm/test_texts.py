@@ -138,6 +138,8 @@ def test_contexts_help_on_repeated_passages(spark):
         lambda s: "".join(f"\\u{ord(c):04x}" for c in s),
         lambda s: base64.b64encode(s.encode()).decode(),
         lambda s: base64.b64encode(gzip.compress(s.encode())).decode(),
+        lambda s: base64.b64encode(s.encode("utf-16")).decode(),
+        lambda s: base64.b64encode(s.encode("utf-16-be")).decode(),
         lambda s: base64.b64encode(base64.b64encode(s.encode())).decode(),
     ],
 )
