@@ -31,6 +31,8 @@ class OlsFit:
     p: int
     sse: float
     sst: float
+    centre: np.ndarray  # mean of each predictor
+    inverse: np.ndarray  # of the centred cross products of the predictors
 
     @property
     def df_resid(self) -> int:
@@ -114,7 +116,7 @@ def ols_fit(df: DataFrame, y: Column | str, predictors: dict[str, Column] | Sequ
     with np.errstate(divide="ignore", invalid="ignore"):
         t = est / se
     pv = t_two_sided_p(t, np.full(t.shape, float(df_resid)))
-    return OlsFit(["intercept", *names], est, se, t, pv, n, p, sse, float(syy))
+    return OlsFit(["intercept", *names], est, se, t, pv, n, p, sse, float(syy), xbar, inv)
 
 
 def _f(v) -> float | None:
@@ -174,6 +176,31 @@ def residuals(df: DataFrame, y: str, fits: dict[str, OlsFit], terms: dict[str, C
     return scored.select(F.explode(F.array(*each)).alias("_r")).select("_r.*").where(F.col("residual").isNotNull())
 
 
+def studentized_residuals(df: DataFrame, y: str, fit: OlsFit, terms: dict[str, Column], fitted: str = "fitted", name: str = "deviation") -> DataFrame:
+    """Add the fitted value and the residual of ``y`` in units of its own standard
+    error, which is taken from the same model fitted without the row itself.
+
+    One pass over ``df`` suffices: leaving a row out changes the squared error by
+    ``e^2 / (1 - h)``, ``h`` being the row's leverage.  NULL where the model follows
+    the row exactly, or where the other rows leave no degree of freedom or no error."""
+    scored = score_linear(df, fit.coefficients(), fitted, terms)
+    apart = [terms[t].cast("double") - F.lit(float(m)) for t, m in zip(fit.terms[1:], fit.centre)]
+    leverage = F.lit(1.0 / max(fit.n, 1))
+    for i, a in enumerate(apart):
+        leverage = leverage + a * a * float(fit.inverse[i, i])
+        for j in range(i):
+            leverage = leverage + a * apart[j] * float(2 * fit.inverse[i, j])
+    rank = int(np.linalg.matrix_rank(fit.inverse, hermitian=True)) if fit.p else 0
+    df_other = fit.n - rank - 2
+    if df_other <= 0:
+        return scored.withColumn(name, F.lit(None).cast("double"))
+    free = 1 - F.col("_leverage")
+    error = F.col(y) - F.col(fitted)
+    other = (F.lit(float(fit.sse)) - error * error / free) / df_other
+    told = F.when((free > 1e-9) & (other > 1e-12 * fit.sst / fit.n), error / F.sqrt(other * free))
+    return scored.withColumn("_leverage", leverage).withColumn(name, told).drop("_leverage")
+
+
 def level_equations(spark: SparkSession, fit: OlsFit, factor: str, levels: Sequence[str]) -> DataFrame:
     """One equation per factor level: the level's indicator estimate folded
     into the intercept, slopes unchanged."""

@@ -15,6 +15,7 @@ from tabstat.functions.scalars import date_number, format_amount, parse_date
 from tabstat.operators.aggregates import class_means, frequency_table, group_mean, group_mean_strict
 from tabstat.operators.charts import box_stats, scatter_grid
 from tabstat.operators.linear import coefficient_table, compare_fits, fit_summary_row, ols_fit, ols_top_correlated, score_linear
+from tabstat.operators.nearby import PLACE, median, nearest_earlier
 from tabstat.operators.ordering import exact_quantiles, running_mean
 from tabstat.operators.stats import (
     correlate_with,
@@ -280,6 +281,32 @@ def home_zestimate_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return score_new_houses(spark, listings(spark, folder), load_table(spark, folder, "new_houses"), store)
 
 
+def comparable_sales(raw: DataFrame, k: int = 5, days: int = 365) -> DataFrame:
+    """Value every sale by the ``k`` nearest sales of the same use in the ``days`` days
+    before it, as an appraiser does: its area times their median price per square foot.
+
+    Copies of a listing count once; sales without a valid date, price or area are
+    left out.  A sale without earlier ones has no value.  Later sales never change a row."""
+    sold = F.datediff(parse_date("lastsolddate"), F.lit("1970-01-01").cast("date"))
+    sales = raw.dropDuplicates(["zpid"]).select("zpid", F.col("usecode").alias("kind"), "latitude", "longitude", sold.alias("day"), "lastsoldprice", "finishedsqft")
+    sales = stored(sales.where("day IS NOT NULL AND lastsoldprice > 0 AND finishedsqft > 0"))
+    events = sales.select(F.col("zpid").alias("event_id"), *PLACE, (F.col("lastsoldprice") / F.col("finishedsqft")).alias("value"))
+    valued = sales.join(nearest_earlier(events, k, days), list(PLACE), "left")
+    value = F.col("finishedsqft") * median(F.transform("nearest", lambda e: e["value"]))
+    return valued.select(
+        "zpid",
+        F.coalesce(F.size("nearest"), F.lit(0)).alias("n_comparables"),
+        F.array_max(F.transform("nearest", lambda e: e["metres"])).alias("farthest_m"),
+        value.alias("comparable_value"),
+        (F.col("lastsoldprice") / value).alias("price_ratio"),
+    )
+
+
+def home_comparable_sales(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Every sold house valued from its nearest comparable sales of the year before."""
+    return comparable_sales(load_table(spark, folder, "home_listings"), k)
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 CLEAN_LISTINGS_CTE = """
@@ -495,3 +522,22 @@ m AS (
 SELECT m.*, m.median_price / nullif(b.median_price, 0) - 1 AS price_change
 FROM m LEFT JOIN m b ON b.zipcode = m.zipcode AND b.month = m.month - INTERVAL 12 MONTH
 """
+
+HOME_COMPARABLE_SALES_SQL = """
+WITH sales AS (
+  SELECT DISTINCT zpid, usecode, latitude, longitude, try_strptime(lastsolddate, '%m/%d/%Y')::DATE AS sold, lastsoldprice AS price, finishedsqft AS area
+  FROM home_listings WHERE try_strptime(lastsolddate, '%m/%d/%Y') IS NOT NULL AND lastsoldprice > 0 AND finishedsqft > 0
+),
+pairs AS (
+  SELECT a.zpid, b.price / b.area AS per_foot, b.sold, b.zpid AS other, round(2 * 6371000 * asin(least(1, sqrt(
+    pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))))::BIGINT AS metres
+  FROM sales a JOIN sales b ON a.usecode = b.usecode AND b.sold BETWEEN a.sold - 365 AND a.sold - 1
+),
+best AS (
+  SELECT zpid, count(*)::INT AS n, max(metres) AS farthest, median(per_foot) AS per_foot
+  FROM (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY zpid ORDER BY metres, sold DESC, other) <= 5) GROUP BY zpid
+)
+SELECT zpid, coalesce(n, 0) AS n_comparables, farthest AS farthest_m, area * per_foot AS comparable_value, price / (area * per_foot) AS price_ratio
+FROM sales LEFT JOIN best USING (zpid)
+"""

@@ -36,7 +36,7 @@ from tabstat.operators.cluster import (
 )
 from tabstat.operators.evaluate import model_leaderboard
 from tabstat.operators.features import hash_uniform, split_exact
-from tabstat.operators.linear import indicator_terms, ols_fit, score_linear
+from tabstat.operators.linear import indicator_terms, ols_fit, score_linear, studentized_residuals
 from tabstat.operators.ordering import row_ranks
 from tabstat.operators.stats import summarize_table
 from tabstat.operators.trees import (
@@ -53,7 +53,7 @@ from tabstat.operators.trees import (
     value_expr,
     variables_used,
 )
-from tabstat.session import checkpoint_root
+from tabstat.session import checkpoint_root, stored
 from tabstat.sources.tables import load_table, table_version
 
 PREDICTORS = ("age", "sex", "bmi", "children", "smoker", "region")
@@ -119,15 +119,19 @@ def insurance_exact_split(spark: SparkSession, folder: str) -> DataFrame:
 # --- least squares ----------------------------------------------------------
 
 
+def charge_terms(rows: DataFrame) -> dict:
+    """Terms of the least-squares models of log charges, in the order of ``PREDICTORS``."""
+    terms = {}
+    for c in PREDICTORS:
+        terms.update({c: F.col(c)} if c in NUMERIC else indicator_terms(rows, c))
+    return terms
+
+
 def _ols(spark, folder):
     def build():
         train = train_rows(spark, folder)
-        terms = {c: F.col(c) for c in NUMERIC}
-        for f in FACTORS:
-            terms.update(indicator_terms(train, f))
-        ordered = {k: terms[k] for k in ("age", *[t for t in terms if t.startswith("sex")], "bmi", "children",
-                                          *[t for t in terms if t.startswith("smoker")], *[t for t in terms if t.startswith("region")])}
-        return ols_fit(train, "log_charges", ordered), ordered
+        terms = charge_terms(train)
+        return ols_fit(train, "log_charges", terms), terms
 
     return _memo(spark, folder, "ols", build)
 
@@ -157,6 +161,26 @@ def insurance_log_charges_ols(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def charge_audit(df: DataFrame) -> DataFrame:
+    """Policies by how far their charges depart from what their attributes suggest.
+
+    Copies of a policy count once; policies without positive charges are left out.
+    ``deviation`` measures each policy against a model fitted without it, so an
+    extreme policy can't hide itself; the largest ones, high or low, come first."""
+    charged = stored(df.where("charges > 0").dropDuplicates(["policy_id"]).withColumn("log_charges", F.log("charges")))
+    terms = charge_terms(charged)
+    told = studentized_residuals(charged, "log_charges", ols_fit(charged, "log_charges", terms), terms)
+    # NULLs come last, so they stand as the smallest deviation there is.
+    size = F.coalesce(F.abs("deviation"), F.lit(-1.0))
+    ranked = row_ranks(told.select("policy_id", "charges", F.exp("fitted").alias("expected_charges"), "deviation", (-size).alias("_order")), [], ["_order", "policy_id"])
+    return ranked.drop("_order")
+
+
+def insurance_charge_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """All policies, those with the most unusual charges first, for auditors."""
+    return charge_audit(load_table(spark, folder, "insurance_policies"))
+
+
 # --- trees -------------------------------------------------------------------
 
 
