@@ -3,6 +3,7 @@
 * ``production_facts_daily_append`` - day-by-day appends of raw facts.
 * ``production_facts_stream_merge`` - streaming upsert of current facts.
 * ``price_stream_latest`` - streaming latest compounded price per series.
+* ``motor_hot_spells`` - streaming record of unbroken runs of hot readings.
 
 Inputs are read as file streams (``maxFilesPerTrigger`` bounds each
 micro-batch), so the same code takes new files as they land.
@@ -10,7 +11,7 @@ micro-batch), so the same code takes new files as they land.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabstat.functions.scalars import round_half_even
@@ -22,6 +23,7 @@ from tabstat.streaming.loads import UpdateLog, append_by_day, batch_partition, r
 
 SERIES_KEY = ("series_id", "scenario")
 FILES_PER_BATCH = 1000
+BLOCK_READINGS = 100_000  # reading ids per block: what a late reading makes anew
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH, schema=None) -> DataFrame:
@@ -148,6 +150,74 @@ def price_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def spells_log(spark: SparkSession, store: str, compact_every: int = 20) -> UpdateLog:
+    """The update log of hot spells under ``store``, by session and block of reading
+    ids; a block only gains readings, so its newest row is the one that knows most."""
+    return UpdateLog(spark, f"{store}/blocks", ("profile_id", "block"), "n_known", compact_every)
+
+
+def hot_spells_stream(stream: DataFrame, store: str, limit: float = 0.0, compact_every: int = 20) -> None:
+    """Record the spells of hot readings (``pm`` above ``limit``) of each session.
+
+    Readings are stored by blocks of ids, and a batch computes anew only the blocks
+    it touches.  A reading that isn't hot ends a spell, so spells are told apart by
+    the number of such readings before them; blocks count these for themselves and
+    are joined when read.  Repeats count once however late they come."""
+    readings = f"{store}/readings"
+    schema = "profile_id int, reading_id bigint, pm double, batch_id int, block bigint"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = batch.where("pm IS NOT NULL").select("profile_id", "reading_id", "pm", F.floor(F.col("reading_id") / BLOCK_READINGS).alias("block"))
+        known.distinct().write.mode("overwrite").partitionBy("block").parquet(batch_partition(readings, batch_id))
+        received = spark.read.schema(schema).parquet(readings)
+        own = received.where(F.col("batch_id") == batch_id)
+        first, last = own.agg(F.min("block"), F.max("block")).first()
+        if first is None:
+            return
+        touched = received.where(F.col("block").between(first, last)).join(own.select("profile_id", "block").distinct(), ["profile_id", "block"], "left_semi")
+        hot = F.col("pm") > limit
+        order = Window.partitionBy("profile_id", "block").orderBy("reading_id")
+        told = touched.dropDuplicates(["profile_id", "reading_id"]).withColumn("ended", F.count_if(~hot).over(order))
+        runs = told.groupBy("profile_id", "block", "ended").agg(
+            F.count("*").alias("known"), F.count_if(hot).alias("n"), F.min(F.when(hot, F.col("reading_id"))).alias("first"),
+            F.max(F.when(hot, F.col("reading_id"))).alias("last"), F.max("pm").alias("peak"), F.sum(F.when(hot, F.col("pm"))).alias("total"),
+        )
+        spells = F.collect_list(F.when(F.col("n") > 0, F.struct("ended", "first", "last", "n", "peak", "total")))
+        blocks = runs.groupBy("profile_id", "block").agg(F.sum("known").alias("n_known"), F.max("ended").alias("n_ended"), F.array_sort(spells).alias("spells"))
+        spells_log(spark, store, compact_every).write(blocks, batch_id)
+
+    run_stream(stream, handle, f"{store}/checkpoint")
+
+
+def spells_from_log(spark: SparkSession, store: str) -> DataFrame | None:
+    """All spells recorded so far; those that pass from block to block are joined."""
+    blocks = spells_log(spark, store).current()
+    if blocks is None:
+        return None
+    earlier = Window.partitionBy("profile_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("profile_id", "block", F.coalesce(F.sum("n_ended").over(earlier), F.lit(0)).alias("before"))
+    parts = blocks.select("profile_id", "block", F.inline("spells")).join(offsets, ["profile_id", "block"])
+    return parts.groupBy("profile_id", (F.col("before") + F.col("ended")).alias("spell")).agg(
+        F.min("first").alias("first_reading_id"),
+        F.max("last").alias("last_reading_id"),
+        F.sum("n").alias("n_readings"),
+        F.max("peak").alias("peak_pm"),
+        (F.sum("total") / F.sum("n")).alias("mean_pm"),
+    ).drop("spell")
+
+
+def motor_hot_spells(spark: SparkSession, folder: str, limit: float = 0.0) -> DataFrame:
+    """Read the motor readings as a stream and return every spell in which the
+    magnet ran hotter than ``limit``; each limit has a record of its own."""
+    store = f"{work_dir(spark, 'motor_hot_spells', folder)}/above_{float(limit)}"
+    hot_spells_stream(file_stream(spark, folder, "motor_readings"), store, limit)
+    out = spells_from_log(spark, store)
+    if out is None:
+        return spark.createDataFrame([], "profile_id int, first_reading_id bigint, last_reading_id bigint, n_readings bigint, peak_pm double, mean_pm double")
+    return out
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 PRODUCTION_FACTS_DAILY_APPEND_SQL = "SELECT area_code, item_code, element_code, year, unit, value, flag, loaded_at FROM production_facts"
@@ -176,3 +246,10 @@ starts AS (SELECT series_id, scenario, first(start_price) AS start_price FROM se
 SELECT a.series_id, a.scenario, a.steps_received, a.last_step, round_even(st.start_price * exp(a.s) * 100, 0) / 100 AS price
 FROM agg a LEFT JOIN starts st USING (series_id, scenario)
 """
+
+MOTOR_HOT_SPELLS_SQL = """
+WITH known AS (SELECT DISTINCT profile_id, reading_id, pm FROM motor_readings WHERE pm IS NOT NULL),
+told AS (SELECT *, count(*) FILTER (WHERE pm <= 0) OVER (PARTITION BY profile_id ORDER BY reading_id) AS ended FROM known)
+SELECT profile_id, min(reading_id) AS first_reading_id, max(reading_id) AS last_reading_id, count(*) AS n_readings, max(pm) AS peak_pm, avg(pm) AS mean_pm
+FROM told WHERE pm > 0 GROUP BY profile_id, ended
+"""
