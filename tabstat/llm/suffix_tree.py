@@ -1,14 +1,15 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The tree's states are contexts of up to two words.  A context becomes a state
+The tree's states are contexts of one or more words.  A context becomes a state
 only if the words that follow it diverge from what its own suffix predicts, so
 contexts have different lengths.  Each word of a text is scored in the longest
 state that its past ends with.
 
-A context and a continuation need a least share of all words to be counted for
-a state, so the states fit in memory whatever the corpus.  The root, which
-predicts every word by itself, knows the whole vocabulary: common words travel
-with the states, rare ones are joined.
+A context and a continuation are counted for a state once they are frequent.
+What that takes grows with the square root of the corpus, and so does the most
+states that there can be: a larger corpus gives a larger tree, which still fits
+in memory.  The root, which predicts every word by itself, knows the whole
+vocabulary: common words travel with the states, rare ones are joined.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from tabstat.llm.storage import stored
 from tabstat.llm.words import chunks, word_hashes
 
 COMMON = 1e-6  # least share of a word that travels with the model: at most a million do
-LEAST = 4e-6  # least share of a context and of a continuation: at most 250,000 of each
+FREQUENT = 0.02  # least count of a context and of a continuation, over the square root of all words
+LONGEST = 4  # words in a context; growth ends before where a length adds no state
 DIVERGENCE = 20.0  # nats that a state must save over its suffix on the training words
 TRUST = 0.95  # weight of a state's own counts; the rest follows its suffix
 ADD = 0.1  # added to every word's count at the root
@@ -52,14 +54,16 @@ class States:
 
     ``plain[d]`` maps a context of d words to the change for any continuation,
     ``listed[d]`` a continuation to its own change instead.  Contexts are
-    numbered; all arrays are sorted by key."""
+    numbered: those of one word as the word is, those of d + 1 words by their
+    place in ``grams[d]``, the frequent continuations of d words.  All arrays
+    are sorted by key."""
 
     words: np.ndarray
     counts: np.ndarray
     total: int
     distinct: int
     frequent: np.ndarray
-    pairs: np.ndarray
+    grams: dict[int, np.ndarray]
     plain: dict[int, tuple[np.ndarray, np.ndarray]]
     listed: dict[int, tuple[np.ndarray, np.ndarray]]
 
@@ -70,13 +74,16 @@ class States:
         """Numbers of the common words, -1 for others."""
         return _find(self.words, tokens)
 
-    def contexts(self, codes: np.ndarray, place: np.ndarray) -> dict[int, np.ndarray]:
+    def contexts(self, codes: np.ndarray, place: np.ndarray) -> Iterator[np.ndarray]:
         """For each context length, the number of the context before each word (-1: none that is counted)."""
-        able = np.where((codes >= 0) & self.frequent[codes], codes, -1)
-        one = np.where(place >= 1, np.roll(able, 1), -1)
-        two = np.where(place >= 2, np.roll(able, 2), -1)
-        both = np.where((one >= 0) & (two >= 0), two * len(self.words) + one, -1)
-        return {1: one, 2: _find(self.pairs, both)}
+        last = np.where((place >= 1) & np.roll((codes >= 0) & self.frequent[codes], 1), np.roll(codes, 1), -1)
+        found = last
+        yield found
+        for depth in sorted(self.grams):
+            # A word's context is the context of the word before it, and that word.
+            before = np.roll(found, 1)
+            found = _find(self.grams[depth], np.where((before >= 0) & (last >= 0), before * len(self.words) + last, -1))
+            yield found
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -116,24 +123,21 @@ def grow_tree(training: DataFrame, vocabulary: DataFrame) -> States:
     """States from ``training(text)`` and the ``(key, n)`` counts of all its words."""
     spark = training.sparkSession
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = vocabulary.where(F.col("n") >= max(1.0, COMMON * total)).toPandas()
+    least = max(2.0, FREQUENT * total**0.5)
+    common = vocabulary.where(F.col("n") >= max(1.0, min(least, COMMON * total))).toPandas()
     words = common["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     counts = common["n"].to_numpy(np.int64)[order]
-    none = np.zeros(0, np.int64)
-    least = max(2.0, LEAST * total)
-    frequent = np.append(counts >= least, False)
-    states = States(words[order], counts, total, distinct, frequent, none, {}, {})
-    sizes = {1: counts}
-    before = np.zeros(0)
-    for depth in (1, 2):
+    states = States(words[order], counts, total, distinct, np.append(counts >= least, False), {}, {}, {})
+    sizes, suffixes = counts, {}
+    for depth in range(1, LONGEST + 1):
         shared = spark.sparkContext.broadcast(states)
 
-        def keys_of(held: list[bytes], depth: int = depth, shared=shared) -> np.ndarray:
+        def keys_of(held: list[bytes], shared=shared) -> np.ndarray:
             model = shared.value
             tokens, _, place = _tokens(held)
             codes = model.codes(tokens)
-            context = model.contexts(codes, place)[depth]
+            *_, context = model.contexts(codes, place)
             use = (context >= 0) & (codes >= 0) & model.frequent[codes]
             return context[use] * len(model.words) + codes[use]
 
@@ -142,16 +146,20 @@ def grow_tree(training: DataFrame, vocabulary: DataFrame) -> States:
         if not len(keys):
             break
         context, word = np.divmod(keys, len(states.words))
-        suffix = 10 ** states.root(counts[word])
-        if depth == 2:  # the suffix of (a, b) is the state b, where it was kept
-            b = states.pairs[context] % len(states.words)
-            suffix = suffix * 10 ** _change(states, 1, b, word)
-        keep, rest, own = _changes(context, n, sizes[depth].astype(float), suffix)
+        expected, shorter = states.root(counts[word]), context
+        for length in range(depth - 1, 0, -1):
+            shorter = suffixes[length + 1][shorter]
+            expected = expected + _change(states, length, shorter, word)
+        keep, rest, own = _changes(context, n, sizes.astype(float), 10**expected)
         kept = np.flatnonzero(keep)
+        if not len(kept):
+            break
         states.plain[depth] = (kept, rest[kept])
         states.listed[depth] = (keys[keep[context]], own[keep[context]])
-        if depth == 1:
-            states.pairs, sizes[2] = keys, n
+        if depth < LONGEST:
+            # A context is never more frequent than its suffix, so that is counted as well.
+            suffixes[depth + 1] = word if depth == 1 else _find(states.grams[depth - 1], suffixes[depth][context] * len(states.words) + word)
+            states.grams[depth], sizes = keys, n
     return states
 
 
@@ -190,11 +198,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 codes = model.codes(tokens)
                 known = codes >= 0
                 base = np.where(known, model.root(model.counts[codes]) if len(model.counts) else 0.0, 0.0)
-                context = model.contexts(codes, place)
-                change = _change(model, 1, context[1], codes)
-                if 2 in model.plain:
-                    # States know pairs by their number; a longer state replaces what its suffix predicts.
-                    change = change + _change(model, 2, context[2], codes)
+                # A longer state replaces what its suffix predicts.
+                change = sum(_change(model, depth, context, codes) for depth, context in enumerate(model.contexts(codes, place), 1))
                 rare = np.split(tokens[~known].view(np.int64), np.searchsorted(owner[~known], np.arange(1, len(held))))
                 sums = [np.bincount(owner, v, len(held)) for v in (np.ones(len(tokens)), known, base, change)]
                 parts.append(pd.DataFrame({"n_tokens": sums[0].astype(np.int64), "known": sums[1].astype(np.int64), "base": sums[2], "change": sums[3], "rare": rare}))

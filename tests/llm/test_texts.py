@@ -131,6 +131,48 @@ def test_contexts_help_on_repeated_passages(spark):
     assert len(scores) and (scores.score > scores.base_score + 10).all() and (scores.score < 0).all()
 
 
+def test_scores_match_a_tree_of_dictionaries(spark):
+    """States, their words' probabilities and the longest one's choice, without arrays or numbers for contexts."""
+    rng = np.random.default_rng(11)
+    words, rows = list("abcdefgh"), []
+    for i in range(400):
+        text = ["a", "b"]
+        while len(text) < 40:  # the next word follows from the last three, most of the time
+            text.append(words[(ord(text[-1]) + 3 * ord(text[-2]) + 5 * ord(text[-3 % len(text)])) % 8] if rng.random() < 0.8 else rng.choice(words))
+        rows.append((i, " ".join(text)))
+    texts = {i: [*t.split(), None] for i, t in rows}
+    training = [t for i, t in texts.items() if zlib.crc32(str(i).encode()) % 10]
+    root = Counter(w for t in training for w in t)
+    total = sum(root.values())
+    least = max(2, suffix_tree.FREQUENT * total**0.5)
+    tree: dict[tuple, dict] = {}
+
+    def probability(past: tuple, word) -> float:
+        state = next((past[i:] for i in range(len(past)) if past[i:] in tree), None)
+        if state is None:
+            return (root[word] + 0.1) / (total + 0.1 * (len(root) + 1))
+        shares = tree[state]
+        below = probability(state[1:], word)
+        return suffix_tree.TRUST * shares.get(word, 0) + (1 - suffix_tree.TRUST * sum(shares.values())) * below
+
+    for depth in range(1, suffix_tree.LONGEST + 1):
+        size = Counter(tuple(t[i : i + depth]) for t in training for i in range(len(t) - depth))
+        grams = Counter(tuple(t[i : i + depth + 1]) for t in training for i in range(len(t) - depth))
+        level = {}
+        for context, n in size.items():
+            shares = {w: grams[(*context, w)] / n for w in root if grams[(*context, w)] >= least}
+            rest = 1 - suffix_tree.TRUST * sum(shares.values())
+            saved = sum(n * s * np.log(suffix_tree.TRUST * s / probability(context[1:], w) + rest) for w, s in shares.items())
+            if shares and saved + max(0, 1 - sum(shares.values())) * n * np.log(rest) >= suffix_tree.DIVERGENCE:
+                level[context] = shares
+        tree |= level
+    assert {len(c) for c in tree} >= {1, 2, 3}
+    got = {r["doc_id"]: r["score"] for r in suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in range(0, 400, 20):
+        want = sum(log10(probability(tuple(texts[i][max(0, j - suffix_tree.LONGEST) : j]), w)) for j, w in enumerate(texts[i]))
+        assert got[i] == pytest.approx(want)
+
+
 @pytest.mark.parametrize(
     "wrap",
     [
