@@ -113,3 +113,12 @@ def test_constant_feature_leaves_the_votes_to_the_others(spark, sf001):
     rows = M.readings(spark, sf001)
     without = M.yoke_knn(rows, ("pm", "ambient")).collect()
     assert sorted(M.yoke_knn(rows.withColumn("coolant", F.lit(1.0)), ("pm", "ambient", "coolant")).collect()) == sorted(without)
+
+
+def test_repair_reads_each_reading_once(spark):
+    """A window up to a group's last row is read anew for every row, so long sessions would take forever."""
+    from tabstat.operators.ordering import fill_between
+
+    rows = spark.createDataFrame([(1, 1, None), (1, 2, 2.0)], "g int, i int, a double")
+    plan = fill_between(rows, ["g"], ["i"], ["a"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
