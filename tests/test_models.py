@@ -199,3 +199,18 @@ def test_unknown_areas_are_predicted_better_than_by_the_usual_type(spark, folder
     assert sum(r["accuracy"] * r["n_plots"] for r in rows) > sum(r["baseline"] * r["n_plots"] for r in rows)
     one = C.unknown_area_test(C.plots(spark, folder).where(F.col("wilderness_area") == rows[0]["wilderness_area"])).collect()
     assert [tuple(r)[2:] for r in one] == [(0, None, None)]
+
+
+def test_tree_keeps_only_splits_that_gain_enough(spark):
+    """Noise alone would split 4,000 rows hundreds of times; the step at 30 is the one split worth making."""
+    from pyspark.ml.regression import DecisionTreeRegressor
+    from tabstat.operators.cluster import assemble
+    from tabstat.operators.trees import fill_stats, grow, leaves
+
+    rng = np.random.default_rng(5)
+    rows = [(float(x), float((x >= 30) * 4 + rng.normal())) for x in rng.integers(0, 60, 4000)]
+    df = assemble(spark.createDataFrame(rows, "x double, y double"), ["x"])
+    tree = DecisionTreeRegressor(labelCol="y", maxDepth=20, maxBins=64, minInstancesPerNode=5)
+    root = fill_stats(grow(df, tree, 0.01), df, [F.col("x")], "y")
+    assert 29 <= root.threshold < 30 and len(leaves(root)) == 2
+    assert root.left.n == sum(x < 30 for x, _ in rows) and root.n == len(rows)
