@@ -214,3 +214,15 @@ def test_tree_keeps_only_splits_that_gain_enough(spark):
     root = fill_stats(grow(df, tree, 0.01), df, [F.col("x")], "y")
     assert 29 <= root.threshold < 30 and len(leaves(root)) == 2
     assert root.left.n == sum(x < 30 for x, _ in rows) and root.n == len(rows)
+
+
+def test_silhouettes_of_several_clusterings_share_one_pass(spark):
+    from tabstat.operators.cluster import silhouette_sums, silhouettes
+
+    rng = np.random.default_rng(6)
+    rows = [(i, i % 2 + 1, 3 if i == 0 else int(x > 0) + 1, float(x), float(y)) for i, (x, y) in enumerate(rng.normal(size=(40, 2)))]
+    df = spark.createDataFrame(rows, "pid long, one int, two int, x double, y double")
+    both = silhouettes(df, ["x", "y"], ["one", "two"], "pid", blocks=3).first()
+    for name in ("one", "two"):
+        alone = silhouette_sums(df.withColumn("cluster", F.col(name)), ["x", "y"], "pid", blocks=2).first()["mean_silhouette"]
+        assert both[name] == pytest.approx(alone, rel=1e-12)
