@@ -79,18 +79,16 @@ def test_knn_with_repeated_training_rows(spark):
         assert got[qid] == ("Negative" if neg >= pos else "Positive")
 
 
-def test_knn_writes_one_row_per_query(spark, tmp_path):
-    """However many neighbours vote, only queries and training rows are written or shuffled."""
+def test_knn_writes_one_row_per_query(spark):
+    """However many neighbours vote, only queries and training rows are written."""
     import pathlib
 
     from tabstat.operators.neighbors import knn_classify
+    from tabstat.session import checkpoint_root
 
     rows = spark.range(8000).selectExpr("id", "if(id % 3 = 0, 'a', 'b') AS lab", "pmod(hash(id), 1009) / 1008D AS x")
-    old = spark.conf.get("spark.checkpoint.dir", None)
-    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
-    try:
-        assert knn_classify(rows.where("id < 6000"), rows.where("id >= 6000"), ["x"], "lab", "id", 3000).count() == 2000
-    finally:
-        spark.conf.unset("spark.checkpoint.dir") if old is None else spark.conf.set("spark.checkpoint.dir", old)
-    written = [spark.read.parquet(str(p)).count() for p in pathlib.Path(tmp_path, "tabstat", "steps").iterdir()]
+    steps = pathlib.Path(checkpoint_root(spark).removeprefix("file:"), "tabstat", "steps")
+    earlier = set(steps.glob("*"))
+    assert knn_classify(rows.where("id < 6000"), rows.where("id >= 6000"), ["x"], "lab", "id", 3000).count() == 2000
+    written = [spark.read.parquet(str(p)).count() for p in set(steps.glob("*")) - earlier]
     assert written and max(written) <= 8000
