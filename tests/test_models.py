@@ -226,3 +226,14 @@ def test_silhouettes_of_several_clusterings_share_one_pass(spark):
     for name in ("one", "two"):
         alone = silhouette_sums(df.withColumn("cluster", F.col(name)), ["x", "y"], "pid", blocks=2).first()["mean_silhouette"]
         assert both[name] == pytest.approx(alone, rel=1e-12)
+
+
+def test_cluster_counts_are_fitted_together(spark):
+    from tabstat.operators.cluster import assemble, kmeans_best, kmeans_fits
+
+    rng = np.random.default_rng(7)
+    points = assemble(spark.createDataFrame([(float(x),) for x in rng.normal(size=60)], "x double"), ["x"]).cache()
+    fits = kmeans_fits(points, [2, 3], [1, 2])
+    assert list(fits) == [2, 3]
+    for k, model in fits.items():
+        assert model.summary.trainingCost == pytest.approx(kmeans_best(points, k, [1, 2]).summary.trainingCost)
