@@ -20,6 +20,13 @@ def test_comparable_sales_match_all_pairs(spark, odd):
     assert_matches_sql(H.home_comparable_sales(spark, odd), H.HOME_COMPARABLE_SALES_SQL, odd)
 
 
+def test_sales_are_not_sent_whole_to_every_task(spark):
+    homes = [(i, "house", f"1/{1 + i % 28}/2015", 100.0 + i, 1.0, 45.0 + i / 1000, 9.0) for i in range(60)]
+    raw = spark.createDataFrame(homes, "zpid long, usecode string, lastsolddate string, lastsoldprice double, finishedsqft double, latitude double, longitude double")
+    plan = H.comparable_sales(raw, 5)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_comparables_at_one_place_and_far_away(spark):
     """Ties go to the later sale, then the lower id; the far side of the globe is still found."""
     rows = [(i, "condo", 10.0, 179.999, f"01/{1 + i // 4:02d}/2020", 100.0 + i, 1.0) for i in range(12)]
