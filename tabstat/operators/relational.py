@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NATURAL_KEY = ("area_code", "item_code", "element_code", "year")
+FACTS_A_TASK = 100_000
 _FIXED_WIDTH = (T.IntegralType, T.DoubleType, T.FloatType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType, T.DecimalType)
 
 
@@ -74,11 +75,12 @@ def current_facts(
     window: ``max_by`` per column when the payload is fixed width (a hash
     aggregate), else ``max`` over a struct led by the version.  ``cluster_by``
     pre-partitions on a subset of the key, so that a following aggregation on
-    that subset (a pivot per area, item and year) reuses the same shuffle.
+    that subset (a pivot per area, item and year) reuses the same shuffle, in as
+    many tasks as the facts ask for, so that none needs more memory as they grow.
     """
     key = list(key)
     payload = [c for c in facts.columns if c not in key and c != version_col]
-    src = facts.repartition(*cluster_by) if cluster_by else facts
+    src = facts.repartition(1 + facts.count() // FACTS_A_TASK, *cluster_by) if cluster_by else facts
     fixed = all(isinstance(facts.schema[c].dataType, _FIXED_WIDTH) for c in payload)
     if fixed:
         # Fixed-width payloads keep a hash aggregation: one max_by per column

@@ -109,3 +109,10 @@ def test_list_of_names_equals_the_single_reports(spark, odd):
         rows = [tuple(r) for r in P.production_area_item_report(spark, odd, area, item).select("area", "item", "item_code", "year", "element", "value", "unit").collect()]
         want += [(area, item, *r) for r in rows or [(None,) * 7]]
     assert len(want) > 10 and sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_more_facts_get_more_tasks(spark):
+    """No task holds more facts than a fixed number, on average, however many there are."""
+    rows = spark.range(250_000).selectExpr("id AS area_code", "id % 3 AS item_code", "id % 5 AS element_code", "id % 7 AS year", "1.0D AS value", "id AS loaded_at")
+    current = P.current_facts(rows, cluster_by=("area_code", "year"))
+    assert current.rdd.getNumPartitions() == 3 and current.count() == 250_000
