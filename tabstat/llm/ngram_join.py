@@ -21,12 +21,12 @@ hubs; whatever the hubs do not connect is then searched against every block.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 from math import ceil, log, log1p
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabstat.llm.components import connected_components
@@ -39,7 +39,7 @@ BLOCK = 400  # texts that one search holds besides the hubs
 HUBS = 100
 CLASS_SIZE = 8  # least mean n-grams of a class; smaller ones would be shared by chance
 MISSED = 1e-6  # most odds of missing a link at the threshold where the size of classes rules out the guarantee
-FIRST_CLASSES = 4  # classes by which each text is tied to one other before the rest are looked at
+FIRST_CLASSES = (4, 32)  # classes by which each text is tied to one other, in turn, before all are looked at
 FINE_SIZE = 10  # mean n-grams of the larger classes, up to the spread of sizes that can be linked
 FINE_TRIES = 320  # larger classes tried; a link at the threshold is missed with odds below 1e-6
 
@@ -241,17 +241,25 @@ def _tied(own: DataFrame) -> DataFrame:
     return join_by_size(own, stored(shared), "class").where("a <> b").select("a", "b")
 
 
+def _class_rows(texts: DataFrame, classes: Column) -> DataFrame:
+    """``(a, class)`` for ``texts(a, named)``; texts that stand under another's number give each class once."""
+    rows = texts.select("a", "named", F.explode(classes).alias("class"))
+    return rows.where("NOT named").select("a", "class").union(rows.where("named").select("a", "class").distinct())
+
+
 def _neighbourhoods(described: DataFrame) -> DataFrame:
     """``(doc_id, area)``: texts of ``described(doc_id, classes)`` that agree on a class, directly or through others.
 
     Near copies agree on most classes.  So each text is first tied to one other by
-    a few classes and then stands under that one's number, and the remaining
-    classes tie the few numbers left, not every text again."""
-    few = described.select(F.col("doc_id").alias("a"), F.explode(F.slice("classes", 1, FIRST_CLASSES)).alias("class"))
-    first = stored(_tied(few).groupBy("a").agg(F.min("b").alias("b")))
-    named = join_by_size(described.withColumnRenamed("doc_id", "a"), first, "a", "left").select(F.coalesce("b", "a").alias("a"), F.explode("classes").alias("class"))
-    ties = first.union(_tied(named).distinct())
-    return stored(connected_components(ties).select(F.col("node").alias("doc_id"), F.col("component").alias("area")))
+    a few classes and then stands under that one's number, once more by some more
+    classes, and all classes tie the few numbers left, each class of a number once."""
+    texts, ties = described.select(F.col("doc_id").alias("a"), "classes", F.lit(False).alias("named")), []
+    for some in FIRST_CLASSES:
+        ties.append(stored(_tied(_class_rows(texts, F.slice("classes", 1, some))).groupBy("a").agg(F.min("b").alias("b"))))
+        texts = join_by_size(texts, ties[-1], "a", "left").select(F.coalesce("b", "a").alias("a"), "classes", (F.col("named") | F.col("b").isNotNull()).alias("named"))
+    rest = _tied(_class_rows(texts, F.col("classes"))).distinct()
+    found = connected_components(reduce(DataFrame.union, ties, rest))
+    return stored(found.select(F.col("node").alias("doc_id"), F.col("component").alias("area")))
 
 
 def similar_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

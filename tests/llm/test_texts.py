@@ -106,6 +106,21 @@ def test_links_at_the_threshold_share_a_class(size):
     assert filled[-1] ** tries < 1e-6
 
 
+def test_near_copies_meet_in_few_rows(spark, monkeypatch):
+    """Texts in groups that share four classes, and many more with all other groups."""
+    made, tied = [], ngram_join._tied
+
+    def counted(own):
+        made.append(tied(own).count())
+        return tied(own)
+
+    monkeypatch.setattr(ngram_join, "_tied", counted)
+    rows = [(i, [i // 20 * 100 + c for c in range(4)] + list(range(5000, 5040))) for i in range(80)]
+    areas = ngram_join._neighbourhoods(spark.createDataFrame(rows, "doc_id long, classes array<long>")).collect()
+    assert sorted((r["doc_id"], r["area"]) for r in areas) == [(i, 0) for i in range(80)]
+    assert sum(made) < 80 * 6
+
+
 def test_near_duplicates_leave_one(docs):
     kept = ngram_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
