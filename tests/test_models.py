@@ -62,6 +62,20 @@ def test_cover_tree_search_and_holdout(spark, folder):
     assert min(imp, key=lambda r: r["rank_no"])["feature"] == "elevation"
 
 
+def test_one_tree_tells_the_accuracy_of_all_depths(spark, monkeypatch):
+    """The search over depths equals a plain one that grows a tree for every grid point and fold."""
+    value = {c: (F.abs(F.xxhash64(F.lit(c), "id")) % 60).cast("int").alias(c) for c in C.NUMERIC}
+    rows = spark.range(600).select(F.col("id").alias("plot_id"), *value.values(), (F.col("id") % 4).cast("string").alias("wilderness_area"), (F.col("id") % 7).cast("string").alias("soil_type"))
+    label = F.when(F.col("plot_id") % 5 == 0, F.col("plot_id") % 7).otherwise(F.floor(F.col("elevation") / 20) + F.col("slope") % 2)
+    rows = rows.withColumn("label", C.nominal_label(label, C.N_CLASSES)).coalesce(1).cache()
+    grid, fits, fit = {"maxDepth": (2, 5, 9), "minInstancesPerNode": (1, 4)}, [], C.DecisionTreeClassifier._fit
+    plain = C._search(rows, *C.tree_pipeline(), grid)
+    monkeypatch.setattr(C.DecisionTreeClassifier, "_fit", lambda self, data: fits.append(1) or fit(self, data))
+    found = C._search_trees(rows, *C.tree_pipeline(), grid)
+    assert found[2] == plain[2] and found[1].toDebugString.split("\n")[1:] == plain[1].toDebugString.split("\n")[1:]
+    assert len(fits) == C.FOLDS * 2 + 1
+
+
 def test_insurance_exact_split(spark, folder):
     parts = I.insurance_exact_split(spark, folder).collect()
     n = len(parts)
