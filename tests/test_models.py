@@ -6,9 +6,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from sqlcheck import duck
+from tabstat.operators.forest import grow_forest, score_forest
 from tabstat.plans import cover as C
 from tabstat.plans import insurance as I
 
@@ -129,6 +131,30 @@ def test_insurance_forest_laws(spark, folder):
     assert board["forest"]["mse"] < np.var(np.log(test.charges))
 
 
+@pytest.mark.parametrize("query", ["insurance_forest_regress"])
+def test_forest_does_not_depend_on_storage(spark, folder, monkeypatch, query):
+    """The same policies and seed give the same forest, in however many parts the policies lie."""
+    monkeypatch.setattr(I, "FOREST_TREES", 20)
+    train, known, found = I.train_rows(spark, folder), dict(I._CACHE), []
+    for parts in (1, 5):
+        monkeypatch.setattr(I, "_CACHE", {k: v for k, v in known.items() if k[-1] != "forest"})
+        monkeypatch.setattr(I, "train_rows", lambda *_: train.repartition(parts, "policy_id"))
+        rows = getattr(I, query)(spark, folder).collect()
+        found.append(sorted([round(v, 9) if isinstance(v, float) else v for v in r] for r in rows))
+    assert found[0] == found[1]
+
+
+def test_forest_grows_with_the_bins_not_with_the_rows(spark):
+    """Trees find the steps of a number and the set of levels, and have no more leaves than there are cells."""
+    rows = spark.range(4000).select((F.col("id") % 7).cast("double").alias("x"), (F.col("id") % 5).cast("double").alias("level"))
+    rows = rows.withColumn("y", F.when(F.col("level").isin(1, 3), 10.0).otherwise(0.0) + F.when(F.col("x") > 2, 1.0).otherwise(0.0))
+    rows = VectorAssembler(inputCols=["x", "level"], outputCol="features").transform(rows)
+    forest = grow_forest(rows, "features", "y", [False, True], trees=12, tried=2)
+    told = score_forest(forest, rows, "features").select("y", "prediction").collect()
+    assert len(told) == 4000 and all(r["prediction"] == pytest.approx(r["y"]) for r in told)
+    assert forest.trees.count() == 12 and forest.trees.selectExpr("max(size(feature))").first()[0] < 2 * 7 * 5
+
+
 def test_insurance_kmeans_laws(spark, folder):
     km = I.insurance_kmeans(spark, folder).collect()
     assert [r["cluster"] for r in sorted(km, key=lambda r: r["charges"])] == [1, 2]
