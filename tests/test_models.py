@@ -131,7 +131,7 @@ def test_insurance_forest_laws(spark, folder):
     assert board["forest"]["mse"] < np.var(np.log(test.charges))
 
 
-@pytest.mark.parametrize("query", ["insurance_forest_regress", "insurance_forest_importance", "insurance_permutation_importance"])
+@pytest.mark.parametrize("query", ["insurance_forest_regress", "insurance_forest_importance", "insurance_permutation_importance", "insurance_model_leaderboard"])
 def test_forest_does_not_depend_on_storage(spark, folder, monkeypatch, query):
     """The same policies and seed give the same forest, in however many parts the policies lie."""
     monkeypatch.setattr(I, "FOREST_TREES", 20)
